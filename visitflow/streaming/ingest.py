@@ -10,32 +10,15 @@ restart from the same checkpoint writes every message exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from visitflow.operators.mapping import IndexMapping, conform_to_mapping
-from visitflow.operators.visits import parse_raw, visits_of_parsed
+from visitflow.operators.visits import STATUS, parse_raw, visits_of_parsed
 from visitflow.sinks.writers import write_batch, writer_id
 from visitflow.sources.broker import POSITION, utf8
-
-BatchHook = Callable[[int], None]
-
-
-@dataclass(frozen=True)
-class StreamTargets:
-    """Where a streaming job writes: output, quarantine and its checkpoint."""
-
-    output: str
-    checkpoint: str
-    quarantine: str | None = None
-
-
-def trigger_options(available_now: bool, interval: str) -> dict:
-    return {"availableNow": True} if available_now else {"processingTime": interval}
+from visitflow.streaming.common import RunOptions, StreamTargets, run_batches
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, targets: StreamTargets, mapping: IndexMapping | None) -> None:
@@ -48,8 +31,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, targets: StreamTargets, mappin
             visits = conform_to_mapping(visits, mapping)
         write_batch(visits, targets.output, batch_id, writer)
         if targets.quarantine:
-            bad = parsed.where(F.col("_status") != "ok").select(
-                *POSITION, utf8("key").alias("key"), F.col("_status").alias("reason"), utf8("value").alias("value")
+            bad = parsed.where(F.col(STATUS) != "ok").select(
+                *POSITION, utf8("key").alias("key"), F.col(STATUS).alias("reason"), utf8("value").alias("value")
             )
             write_batch(bad, targets.quarantine, batch_id, writer)
     finally:
@@ -60,26 +43,13 @@ def start_visit_ingest(
     messages: DataFrame,
     targets: StreamTargets,
     mapping: IndexMapping | None = None,
-    *,
-    available_now: bool = False,
-    interval: str = "5 seconds",
-    after_write: BatchHook | None = None,
+    options: RunOptions = RunOptions(),
 ) -> StreamingQuery:
-    """Start the ingest stream over broker records of the visit topics.
-
-    ``after_write`` runs after a batch's outputs are written and before its
-    progress is committed (for notifications or metrics).
-    """
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, targets, mapping)
-        if after_write is not None:
-            after_write(batch_id)
-
-    return (
-        messages.writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", targets.checkpoint)
-        .trigger(**trigger_options(available_now, interval))
-        .queryName(f"visit_ingest_{writer_id(targets.checkpoint)}")
-        .start()
+    """Start the ingest stream over broker records of the visit topics."""
+    return run_batches(
+        messages,
+        lambda batch, batch_id: ingest_batch(batch, batch_id, targets, mapping),
+        targets.checkpoint,
+        options,
+        name=f"visit_ingest_{writer_id(targets.checkpoint)}",
     )
