@@ -38,9 +38,14 @@ STATUS = "_status"
 
 
 def parse_raw(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Add the parsed tree ``_visit`` and ``_status`` (``ok``, ``null``, ``malformed``)."""
+    """Add the parsed tree ``_visit`` and ``_status`` (``ok``, ``null``, ``malformed``).
+
+    The tree passes through a one-element ``explode``: filters on the status
+    then stay above the parse instead of being pushed below it, where each
+    would evaluate ``from_xml`` again.
+    """
     text = F.col(value).cast("string")
-    parsed = messages.withColumn(RAW, F.from_xml(text, RAW_VISIT, XML_OPTIONS))
+    parsed = messages.withColumn(RAW, F.explode(F.array(F.from_xml(text, RAW_VISIT, XML_OPTIONS))))
     status = (
         F.when(F.col(value).isNull(), F.lit("null"))
         .when(F.col(RAW).isNull() | F.col(f"{RAW}.{CORRUPT_COLUMN}").isNotNull(), F.lit("malformed"))

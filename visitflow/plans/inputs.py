@@ -16,13 +16,26 @@ from visitflow.sources.broker import line_messages, visit_messages
 from visitflow.sources.tables import read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core when the input has fewer splits than the cluster has slots.
+
+    XML parsing is CPU-bound; a dump stored as a few large row groups would
+    otherwise parse on a few cores. With as many splits as slots (any large
+    input) this adds nothing.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def broker(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, folder, "broker_messages")
 
 
 def visit_msgs(spark: SparkSession, folder: str) -> DataFrame:
-    return visit_messages(broker(spark, folder))
+    return spread(visit_messages(broker(spark, folder)))
 
 
 def visit_rows(spark: SparkSession, folder: str) -> DataFrame:
