@@ -33,6 +33,7 @@ CASES = [
         ("", "", -1, -1, "", "", -1, 2, ["pq", "c"]),
     ),
     ("<visit><idVisit>9</idVisit><x><deviceType>no</deviceType></x></visit>", ("9", "", -1, -1, "", "", -1, 0, [])),
+    ("<row><deviceType>Smart<b>phone</b></deviceType></row>", ("", "", -1, -1, "", "Smartphone", -1, 0, [])),
     ("<row>\r\n\t<idVisit>7</idVisit>\r\n\t<serverDate>2026-03-02</serverDate>\r\n</row>", ("7", "2026-03-02", -1, -1, "", "", -1, 0, [])),
 ]
 
@@ -78,8 +79,6 @@ def test_every_message_matches_brute_force(spark, data_dir):
             expected.pop("fullUrls")
             row = got[key]
             for field, value in expected.items():
-                if field == "device" and "<" in (row["device"] or ""):
-                    continue  # markup inside deviceType is left as Spark renders it
                 assert (list(row[field]) if isinstance(value, list) else row[field]) == value, (key, field)
 
 

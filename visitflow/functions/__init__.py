@@ -10,6 +10,7 @@ from visitflow.functions.xml_fields import (
     action_urls,
     first_int,
     first_text,
+    flat_text,
     integer_or,
     strip_query,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "add_arrays",
     "first_int",
     "first_text",
+    "flat_text",
     "format_time",
     "integer_or",
     "log_line_time_text",

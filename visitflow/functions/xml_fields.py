@@ -35,6 +35,19 @@ def first_text(texts: Column) -> Column:
     return F.coalesce(F.get(texts, 0), F.lit(""))
 
 
+# An element tag as from_xml renders child elements inside a text field.
+ELEMENT_TAG = r"</?[A-Za-z_][^<>]*>"
+
+
+def flat_text(texts: Column) -> Column:
+    """First occurrence as plain text: child elements flattened to their text.
+
+    ``from_xml`` keeps child elements of a text field as markup
+    (``Smart<b>phone</b>``); reading the element's text gives ``Smartphone``.
+    """
+    return F.regexp_replace(first_text(texts), ELEMENT_TAG, "")
+
+
 def integer_or(text: Column, fallback: int = -1) -> Column:
     """Parse ``text`` as a 32-bit int the way ``Integer.parseInt`` does.
 

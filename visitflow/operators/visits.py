@@ -23,6 +23,7 @@ from visitflow.functions.xml_fields import (
     action_urls,
     first_int,
     first_text,
+    flat_text,
 )
 from visitflow.schemas import CORRUPT_COLUMN, RAW_VISIT, VISIT_COLUMNS, VISIT_FACT_COLUMNS
 
@@ -61,7 +62,7 @@ def _record_columns(raw: Column, actions: Column) -> list[Column]:
         first_int(raw["visitServerHour"]).alias("serverHour"),
         first_int(raw["visitLocalHour"]).alias("localHour"),
         F.upper(first_text(raw["countryCode"])).alias("countryCode"),
-        first_text(raw["deviceType"]).alias("device"),
+        flat_text(raw["deviceType"]).alias("device"),
         first_int(raw["visitDuration"]).alias("duration"),
         F.size(actions).alias("nbUrl"),
         action_urls(actions).alias("urls"),
