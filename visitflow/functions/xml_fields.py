@@ -60,6 +60,11 @@ def integer_or(text: Column, fallback: int = -1) -> Column:
     return F.coalesce(parsed, F.lit(fallback))
 
 
+def epoch_seconds(text: Column) -> Column:
+    """Epoch seconds written as ASCII digits, as a 64-bit number; null otherwise."""
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long"))
+
+
 def first_int(texts: Column, fallback: int = -1) -> Column:
     """First occurrence of a tag read with :func:`integer_or`."""
     return integer_or(F.get(texts, 0), fallback)
