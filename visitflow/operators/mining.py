@@ -33,7 +33,7 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
 
 
 def url_pagerank(
-    facts: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_rounds: int = 400, rounds_per_check: int = 10
+    facts: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 400, rounds_per_check: int = 10
 ) -> DataFrame:
     """PageRank over page-to-page moves (all sites), weighted by move counts.
 
@@ -150,15 +150,14 @@ def _nearest(centers: list[tuple[float, float, float]]) -> F.Column:
 def visit_kmeans(facts: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 100, tol: float = 1e-12) -> DataFrame:
     """Cluster visits into ``k`` groups by Lloyd's algorithm, run to a fixed point.
 
-    Centers start from k-means++ on the distinct feature points (k-means++
-    picks distinct points, so no cluster starts empty). Each round assigns
-    visits to the nearest center and moves centers to their cluster means;
-    the driver holds only the k means.
+    MLlib's k-means (k-means|| start, Lloyd rounds to convergence) finds the
+    centers; a DataFrame check then repeats assign-and-average rounds until
+    no center moves, so each visit is nearest to its own cluster's mean. The
+    driver holds only the k means.
     """
     feats = visit_features(facts).persist()
-    points = feats.select("x1", "x2", "x3").distinct()
-    vec = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, initMode="k-means||", maxIter=10).fit(vec)
+    vec = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(feats)
+    model = KMeans(k=k, seed=seed, initMode="k-means||", maxIter=300, tol=0.0).fit(vec)
     centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
     for _ in range(max_rounds):
         assigned = feats.withColumn("cluster", _nearest(centers))
