@@ -164,3 +164,115 @@ def test_sample_is_reproducible_and_sized(spark, sf, facts_pd):
     for site, n in facts_pd.groupby("idSite").size().items():
         kept = sum(1 for v in facts_pd.visitId[facts_pd.idSite == site] if v in first)
         assert abs(kept - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
+
+
+def test_country_device_offsets_and_bands(spark, sf, facts_pd):
+    f = facts_pd.assign(country=facts_pd.countryCode.str.strip())
+    mix = f.groupby(["country", "device"]).size()
+    per_country = f.groupby("country").size()
+    assert_same_rows(
+        traffic.country_device_mix(spark, sf),
+        [{"country": c, "device": d, "visits": n, "share": n / per_country[c]} for (c, d), n in mix.items()],
+    )
+    valid = f[f.serverHour.between(0, 23) & f.localHour.between(0, 23) & (f.country != "")]
+    rows = []
+    for c, g in valid.groupby("country"):
+        offsets = ((g.localHour - g.serverHour) % 24).value_counts()
+        best = min(offsets.index, key=lambda o: (-offsets[o], o))
+        rows.append({"country": c, "visits": len(g), "offset": int(best), "agreement": offsets[best] / len(g)})
+    assert_same_rows(traffic.local_hour_offset(spark, sf), rows)
+
+    def band(d):
+        if d < 0:
+            return "unknown"
+        for label, lo, hi in (("0", 0, 0), ("1-10", 1, 10), ("11-30", 11, 30), ("31-60", 31, 60), ("61-180", 61, 180),
+                              ("181-600", 181, 600), ("601-1800", 601, 1800)):
+            if lo <= d <= hi:
+                return label
+        return "1801+"
+
+    bands = Counter((r.device, band(r.duration)) for r in f.itertuples())
+    assert_same_rows(traffic.duration_histogram(spark, sf), [{"device": d, "band": b, "visits": n} for (d, b), n in bands.items()])
+
+
+def test_referrers_landings_actions_and_hours(spark, sf, facts_pd):
+    rows = []
+    for (site, ref), g in facts_pd.groupby(["idSite", "referrerType"]):
+        rows.append({"idSite": site, "referrerType": ref, "visits": len(g), "bounceRate": float((g.nbUrl == 1).mean()),
+                     "conversionRate": float((g.converted == 1).mean()), "avgActions": float(g.nbUrl.mean())})
+    assert_same_rows(traffic.referrer_summary(spark, sf), rows)
+    entered = facts_pd[facts_pd.nbUrl >= 1]
+    land = Counter()
+    bounce = Counter()
+    for r in entered.itertuples():
+        land[(r.idSite, r.urls[0])] += 1
+        bounce[(r.idSite, r.urls[0])] += r.nbUrl == 1
+    assert_same_rows(
+        traffic.landing_pages(spark, sf),
+        [{"idSite": s, "url": u, "entries": n, "bounces": bounce[(s, u)], "bounceRate": bounce[(s, u)] / n} for (s, u), n in land.items()],
+    )
+    acts, visits, totals = Counter(), defaultdict(set), Counter()
+    for r in facts_pd.itertuples():
+        for t in r.actionTypes:
+            acts[(r.idSite, t)] += 1
+            visits[(r.idSite, t)].add(r.visitId)
+            totals[r.idSite] += 1
+    assert_same_rows(
+        traffic.action_type_mix(spark, sf),
+        [{"idSite": s, "type": t, "actions": n, "visits": len(visits[(s, t)]), "share": n / totals[s]} for (s, t), n in acts.items()],
+    )
+    counts = facts_pd.visitorId.value_counts()
+    hot = min(counts.index, key=lambda v: (-counts[v], v.encode()))
+    hours = []
+    for (d, h), g in facts_pd.groupby(["serverDate", "serverHour"]):
+        hours.append({"serverDate": d, "serverHour": h, "visits": len(g), "actions": int(g.nbUrl.sum()),
+                      "hotShare": float((g.visitorId == hot).mean())})
+    assert_same_rows(traffic.hourly_traffic(spark, sf), hours)
+
+
+def test_outlinks_parameters_and_site_report(spark, sf, facts_pd):
+    clicks, seen = Counter(), defaultdict(set)
+    for r in facts_pd.itertuples():
+        for u, t in zip(r.urls, r.actionTypes):
+            if t == "outlink":
+                host = u.split("://", 1)[1].split("/", 1)[0].lower() if "://" in u else ""
+                clicks[(r.idSite, host)] += 1
+                seen[(r.idSite, host)].add(r.visitId)
+    assert_same_rows(
+        traffic.outlink_hosts(spark, sf),
+        [{"idSite": s, "host": h, "clicks": n, "visits": len(seen[(s, h)])} for (s, h), n in clicks.items()],
+    )
+    sites = {r.site_id: r for r in spark.read.parquet(f"{sf}/sites.parquet").collect()}
+    uses, users = Counter(), defaultdict(set)
+    for r in facts_pd.itertuples():
+        for u in r.fullUrls:
+            if "?" not in u:
+                continue
+            query = u.split("?", 1)[1].split("#", 1)[0]
+            for piece in query.split("&"):
+                name = piece.split("=", 1)[0]
+                if name:
+                    uses[(r.idSite, name)] += 1
+                    users[(r.idSite, name)].add(r.visitId)
+    expected = [
+        {"idSite": s, "name": n, "uses": c, "visits": len(users[(s, n)]),
+         "excluded": s in sites and n in (sites[s].excluded_parameters or [])}
+        for (s, n), c in uses.items()
+    ]
+    assert_same_rows(traffic.url_parameter_usage(spark, sf), expected)
+    totals = facts_pd.groupby("idSite").agg(
+        visits=("visitId", "size"),
+        visitors=("visitorId", lambda v: v[v != ""].nunique()),
+        conversions=("converted", lambda c: int((c == 1).sum())),
+    )
+    rows = []
+    for site_id in set(sites) | set(totals.index):
+        s = sites.get(site_id)
+        t = totals.loc[site_id] if site_id in totals.index else None
+        rows.append({
+            "siteId": site_id, "name": s.name.strip() if s else None, "timezone": s.timezone if s else None,
+            "currency": s.currency if s else None,
+            "visits": int(t.visits) if t is not None else 0, "visitors": int(t.visitors) if t is not None else 0,
+            "conversions": int(t.conversions) if t is not None else 0,
+        })
+    assert_same_rows(traffic.site_report(spark, sf), rows)

@@ -10,7 +10,8 @@ from visitflow.plans import inputs
 
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
-    return inputs.table(spark, folder, "export_files")
+    """Export files, one row per file, spread over the cluster's cores when few."""
+    return inputs.spread(inputs.table(spark, folder, "export_files"))
 
 
 def export_to_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,24 @@ def facts(spark: SparkSession, folder: str, with_actions: bool = False) -> DataF
     return V.visit_facts_from(visit_msgs(spark, folder), with_actions=with_actions)
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Materialise a table a job reads more than once (such as both sides of a join).
+
+    The rows are written once to the shared checkpoint folder, which also cuts
+    the lineage: a lost executor re-reads them instead of parsing XML again.
+    Without a checkpoint folder the rows are cached instead.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
+def facts_reused(spark: SparkSession, folder: str, with_actions: bool = False) -> DataFrame:
+    """:func:`facts`, materialised once for jobs that read it twice."""
+    return reused(facts(spark, folder, with_actions))
+
+
 def envelope_documents(spark: SparkSession, folder: str) -> DataFrame:
     return payload_documents(line_messages(broker(spark, folder)))
 

@@ -18,7 +18,7 @@ def url_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 def visitor_identity_components(spark: SparkSession, folder: str) -> DataFrame:
     """One person id per visitor, stitched through logged-in member ids."""
     shared_dir(spark)
-    return mining.identity_components(inputs.facts(spark, folder))
+    return mining.identity_components(inputs.facts_reused(spark, folder))
 
 
 def visit_kmeans(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,4 +33,4 @@ def frequent_page_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion probability of held-out visits from a model trained on the rest."""
-    return mining.conversion_model(inputs.facts(spark, folder))
+    return mining.conversion_model(inputs.facts_reused(spark, folder))

@@ -20,7 +20,7 @@ def daily_site_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Visits and actions per server date and hour, with the top visitor's share."""
-    return reports.hourly_traffic(inputs.facts(spark, folder))
+    return reports.hourly_traffic(inputs.facts_reused(spark, folder))
 
 
 def country_device_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def visitor_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def returning_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """New and returning visits per site and day."""
-    return reports.returning_visitors(inputs.facts(spark, folder))
+    return reports.returning_visitors(inputs.facts_reused(spark, folder))
 
 
 def referrer_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def referrer_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversion_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion per device, referrer type and returning status, with subtotals."""
-    return reports.conversion_by_segment(inputs.facts(spark, folder))
+    return reports.conversion_by_segment(inputs.facts_reused(spark, folder))
 
 
 def site_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def landing_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def exit_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Exits per page and site, with the exit rate."""
-    return pages.exit_pages(inputs.facts(spark, folder))
+    return pages.exit_pages(inputs.facts_reused(spark, folder))
 
 
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
