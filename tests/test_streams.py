@@ -128,3 +128,28 @@ def test_envelopes_feed_both_outputs(spark, scratch):
     docs = sorted((r.input is None, r.input) for r in read_batches(spark, targets.output).collect())
     assert docs == [(False, "2026/03/02 03:09:33 INFO a x"), (False, "42"), (False, 'a"b'), (True, None)]
     assert sorted(r.offset for r in read_batches(spark, targets.quarantine).collect()) == [5, 6]
+
+
+def test_index_upsert_keeps_newest_copy_across_batches(spark, scratch):
+    from visitflow.streaming.upserts import merged_index, start_index_upsert
+
+    # Made-up visits: the newest copy of "v1" arrives first, an older one later.
+    drops = [
+        [("v1", visit_xml("v1", "Tablet"), "visit-log", 0, 9, T0 + dt.timedelta(days=2))],
+        [
+            ("v1", visit_xml("v1", "Desktop"), "visit-log-backfill", 0, 3, T0),
+            ("v2", visit_xml("v2"), "visit-log", 0, 10, T0 + dt.timedelta(days=2, minutes=1)),
+        ],
+    ]
+    landing = land(spark, f"{scratch}/landing", drops)
+    index = spark.createDataFrame(
+        [("d1", "v1", "2026-03-01", 1, 1, "FR", "Phablet", 5, 0, [], T0), ("d2", "v3", "2026-03-01", 1, 1, "FR", "TV", 5, 0, [], T0)],
+        "doc_id string, visitId string, serverDate string, serverHour int, localHour int, countryCode string, "
+        "device string, duration int, nbUrl int, urls array<string>, indexed_at timestamp",
+    )
+    targets = StreamTargets(f"{scratch}/changes", f"{scratch}/cp")
+    stream = read_topic_stream(spark, ["visit-log", "visit-log-backfill"], source_format="parquet", path=landing,
+                               options={"maxFilesPerTrigger": "1"})
+    start_index_upsert(stream, targets, DRAIN).awaitTermination()
+    merged = {r.visitId: (r.device, r.source) for r in merged_index(spark, index, targets.output).collect()}
+    assert merged == {"v1": ("Tablet", "new"), "v2": ("Desktop", "new"), "v3": ("TV", "kept")}
