@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitflow.operators import visits as V
 from visitflow.operators.envelopes import payload_documents
-from visitflow.session import use_utc
+from visitflow.session import shared_dir, use_utc
 from visitflow.sources.broker import line_messages, visit_messages
 from visitflow.sources.tables import read_table
 
@@ -53,12 +53,9 @@ def reused(df: DataFrame) -> DataFrame:
 
     The rows are written once to the shared checkpoint folder, which also cuts
     the lineage: a lost executor re-reads them instead of parsing XML again.
-    Without a checkpoint folder the rows are cached instead.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def facts_reused(spark: SparkSession, folder: str, with_actions: bool = False) -> DataFrame:

@@ -8,6 +8,7 @@ invents a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,17 +45,22 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Raises when the session has none, rather than falling back to a local
-    temporary folder that other executors could not see.
+    On a cluster the setting must name a folder every executor reaches; the
+    library raises rather than pick a machine-local one. Only a local-mode
+    session (all executors are threads of one process) without the setting
+    gets a fresh temporary folder.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    found = sc.getCheckpointDir()
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs need a shared folder")
-    if not (sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None):
-        sc.setCheckpointDir(found)
+        configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="visitflow-"))
+        else:
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that checkpoint need a shared folder")
+        found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 
