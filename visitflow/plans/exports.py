@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from visitflow.operators import exports
 from visitflow.plans import inputs
+from visitflow.session import new_run_dir
+from visitflow.sinks.writers import publish_keyed
 
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,9 +16,28 @@ def export_files(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.spread(inputs.table(spark, folder, "export_files"))
 
 
-def export_to_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """One keyed message per visit record of the export files (topic visit-log)."""
-    return exports.export_messages(export_files(spark, folder))
+def export_to_messages(
+    spark: SparkSession,
+    folder: str,
+    sink_format: str = "parquet",
+    target: str | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Publish one keyed message per visit record of the export files (topic visit-log).
+
+    Rejected files are listed beside the published messages. With a file
+    sink the published rows are read back and returned; with Kafka the
+    framed rows are returned as they were sent.
+    """
+    files = export_files(spark, folder)
+    messages = exports.export_messages(files)
+    if sink_format == "kafka":
+        publish_keyed(messages, "visit-log", sink_format="kafka", options=options)
+        return messages
+    target = target or new_run_dir(spark, "export_messages")
+    exports.rejected_files(files).write.mode("overwrite").parquet(f"{target}/rejected")
+    publish_keyed(messages, "visit-log", sink_format=sink_format, path=f"{target}/messages", options=options, extra=("path",))
+    return spark.read.format(sink_format).load(f"{target}/messages").select("topic", "key", "value", "path")
 
 
 def export_visits(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Streaming checkpoints, per-batch outputs and lineage cuts live below the
 folder the cluster names in ``spark.checkpoint.dir``: a path every executor
-can reach (HDFS, S3, a shared mount). The library reads that setting and never
-invents a machine-local folder.
+can reach (HDFS, S3, a shared mount). The library reads that setting; only a
+local-mode session without it gets a temporary folder of its own.
 """
 
 from __future__ import annotations

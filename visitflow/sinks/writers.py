@@ -72,15 +72,22 @@ def publish_keyed(
     path: str | None = None,
     options: dict[str, str] | None = None,
     partitions: int | None = None,
+    extra: tuple[str, ...] = (),
 ) -> None:
     """Publish ``key``/``value`` rows to a topic, each under its key.
 
-    With Kafka the broker partitions by key. With a file format the rows are
-    hash-partitioned by key into ``partitions`` files, the same placement.
+    With Kafka the broker partitions by key and ``extra`` columns travel as
+    record headers. With a file format the rows are hash-partitioned by key
+    into ``partitions`` files, the same placement, and ``extra`` columns are
+    written beside them.
     """
-    rows = df.select(F.lit(topic).alias("topic"), "key", "value")
+    if sink_format == "kafka" and extra:
+        headers = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("binary").alias("value")) for c in extra])
+        df = df.withColumn("headers", headers)
+        extra = ("headers",)
+    rows = df.select(F.lit(topic).alias("topic"), "key", "value", *extra)
     if sink_format == "kafka":
-        rows.write.format("kafka").options(**(options or {})).save()
+        rows.write.format("kafka").options(**{"includeHeaders": "true", **(options or {})}).save()
         return
     if path is None:
         raise ValueError("a file sink needs a path")

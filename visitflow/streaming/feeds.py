@@ -17,6 +17,9 @@ from visitflow.sinks.writers import print_rows, write_batch, writer_id
 from visitflow.sources.broker import POSITION, utf8
 from visitflow.streaming.common import RunOptions, StreamTargets, run_batches
 
+# Largest start-position table (rows = topic partitions) sent to every task.
+MAX_BROADCAST_ROWS = 100_000
+
 
 def start_envelope_ingest(
     messages: DataFrame, targets: StreamTargets, options: RunOptions = RunOptions(), console: bool = True
@@ -88,11 +91,15 @@ def start_group_consume(
 
     ``starts`` holds ``topic, partition, startOffset``; records before a
     partition's start are skipped (a stream-static join against a table with
-    one row per partition). After each batch the group's new positions (one
-    past the last offset read) are appended to ``positions``.
+    one row per partition, broadcast after a size check). After each batch
+    the group's new positions (one past the last offset read) are appended
+    to ``positions``.
     """
     writer = writer_id(targets.checkpoint)
-    from_start = messages.join(F.broadcast(starts), ["topic", "partition"]).where(F.col("offset") >= F.col("startOffset"))
+    # One row per topic partition: broadcast when the count is within bounds.
+    small = starts.count() <= MAX_BROADCAST_ROWS
+    positions_side = F.broadcast(starts) if small else starts
+    from_start = messages.join(positions_side, ["topic", "partition"]).where(F.col("offset") >= F.col("startOffset"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         read = batch.dropDuplicates(list(POSITION)).select(
