@@ -82,3 +82,14 @@ def document_ids(position_columns: tuple[str, ...] = ("topic", "partition", "off
     """A 20-character document id derived from the message position (stable on retry)."""
     key = F.concat_ws("/", *[F.col(c).cast("string") for c in position_columns])
     return F.substring(F.sha2(key, 256), 1, 20)
+
+
+def index_coverage(index: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per server date: visits on the topics, how many have an index document, and the share."""
+    indexed = index.where(F.col("visitId") != "").select("visitId").distinct().withColumn("_in", F.lit(True))
+    joined = facts.select("visitId", "serverDate").join(indexed, "visitId", "left")
+    return (
+        joined.groupBy("serverDate")
+        .agg(F.count(F.lit(1)).alias("visits"), F.count_if(F.col("_in").isNotNull()).alias("indexed"))
+        .withColumn("share", F.col("indexed") / F.col("visits"))
+    )

@@ -58,3 +58,8 @@ def visit_index_load(spark: SparkSession, folder: str, target: str | None = None
         load_table(visit_index(spark, folder).select(*docs.columns), target, mode="keep")
     load_table(docs, target, mode=mode)
     return spark.read.parquet(target).select(*VISIT_COLUMNS)
+
+
+def index_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each day's visits (visit_facts) that have a document in the index."""
+    return ix.index_coverage(visit_index(spark, folder), inputs.facts(spark, folder))

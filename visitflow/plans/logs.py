@@ -16,3 +16,8 @@ def envelope_documents(spark: SparkSession, folder: str) -> DataFrame:
 def payload_log_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines per hour, level and service."""
     return envelopes.payload_log_levels(inputs.envelope_documents(spark, folder))
+
+
+def envelope_error_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """ERROR share of log lines per hour and service."""
+    return envelopes.envelope_error_rate(inputs.envelope_documents(spark, folder))
