@@ -34,9 +34,13 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def sf(data_dir) -> str:
-    return f"{data_dir}/sf0.01"
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf(request, data_dir) -> str:
+    """The small scale, and the copy of it with nulls, repeated rows and repeated keys."""
+    folder = f"{data_dir}/{request.param}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder
 
 
 @pytest.fixture()
