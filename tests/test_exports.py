@@ -53,3 +53,33 @@ def test_table_files_match_line_by_line_reading(spark, sf):
     got = {r.path: (r.rejected, list(r.records)) for r in frame_export(files).collect()}
     for r in files.select("path", "content").collect():
         assert got[r.path] == bf.frame_export(r.content), r.path
+
+
+def test_folder_framing_across_small_splits(spark, scratch):
+    """Files landed as text and read in 700-byte splits frame like whole files."""
+    import os
+
+    from visitflow.sources.export_folder import read_export_folder
+
+    root = scratch.removeprefix("file:")
+    big = HEADER + (RECORD_A + RECORD_B) * 40 + "</result>\n"
+    files = {**FILES, "big.xml": big, "big-crlf.xml": big.replace("\n", "\r\n")}
+    for name, content in files.items():
+        os.makedirs(f"{root}/in", exist_ok=True)
+        with open(f"{root}/in/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write(content)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        records, rejected = read_export_folder(spark, f"{root}/in")
+        got: dict[str, dict[int, str]] = {}
+        for r in records.collect():
+            got.setdefault(r.path, {})[r.record] = r.value
+        rejected_paths = {r.path for r in rejected.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    for name, content in files.items():
+        want_rejected, want = bf.frame_export(content)
+        path = f"/{name}"
+        assert (path in rejected_paths) == want_rejected, name
+        assert [got.get(path, {})[k] for k in sorted(got.get(path, {}))] == want, name
