@@ -9,6 +9,7 @@ from visitflow.operators import exports
 from visitflow.plans import inputs
 from visitflow.session import new_run_dir
 from visitflow.sinks.writers import publish_keyed
+from visitflow.sources.export_folder import read_export_folder
 
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +79,13 @@ def export_duplicate_visits(spark: SparkSession, folder: str) -> DataFrame:
         (F.count_distinct(F.sha2(F.to_json(values), 256)) == 1).alias("identical"),
     )
     return per_visit.where(F.col("files") >= 2)
+
+
+def export_folder_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of export files landed as text below ``root``, framed line by line.
+
+    Large files are split over many tasks; ``path`` is the file's path below
+    ``root``. Rejected files and malformed records give no rows.
+    """
+    records, _ = read_export_folder(spark, root)
+    return exports.visits_of_parsed(exports.parse_raw(records), keep=("path",))
