@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.operators import exports
+from visitflow.operators.visits import parse_raw, visits_of_parsed
 from visitflow.plans import inputs
 from visitflow.session import new_run_dir
 from visitflow.sinks.writers import publish_keyed
@@ -88,4 +89,4 @@ def export_folder_visits(spark: SparkSession, root: str) -> DataFrame:
     ``root``. Rejected files and malformed records give no rows.
     """
     records, _ = read_export_folder(spark, root)
-    return exports.visits_of_parsed(exports.parse_raw(records), keep=("path",))
+    return visits_of_parsed(parse_raw(records), keep=("path",))
