@@ -40,36 +40,35 @@ def url_pagerank(
     Rank of nodes without out-edges is spread evenly over all nodes. With that
     choice the PageRank vector is the solution y of
     ``y = (1 - d)/N + d * M y`` (M without the dangling columns) scaled to sum
-    1, so rounds need no global sum and run lazily in blocks of
-    ``rounds_per_check``; each block ends with a checkpoint and one scalar
-    (the L1 change), and rounds stop when it falls below ``tol``.
+    1, so rounds need no global sum. Every node also carries a zero-weight
+    edge to itself, so one join and one aggregation per round yield every
+    node's new value. Rounds run lazily in blocks of ``rounds_per_check``;
+    each block ends with a checkpoint and one scalar (the L1 change), and
+    rounds stop when it falls below ``tol``.
     """
     edges = page_transitions(facts).groupBy("from", "to").agg(F.sum("moves").cast("double").alias("w"))
     out_w = edges.groupBy("from").agg(F.sum("w").alias("out"))
     edges = edges.join(out_w, "from").select(
         F.col("from").alias("src"), F.col("to").alias("dst"), (F.col("w") / F.col("out")).alias("p")
     )
-    edges = edges.checkpoint(eager=True)
     nodes = edges.select(F.col("src").alias("url")).union(edges.select(F.col("dst").alias("url"))).distinct()
-    nodes = nodes.checkpoint(eager=True)
+    self_edges = nodes.select(F.col("url").alias("src"), F.col("url").alias("dst"), F.lit(0.0).alias("p"))
+    edges = edges.unionByName(self_edges).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("url", F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
-    ranks = nodes.withColumn("y", F.lit(1.0 / n))
+    ranks = nodes.select("url", F.lit(1.0 / n).alias("y"))
     done = 0
     while done < max_rounds:
         previous = ranks
         for _ in range(rounds_per_check):
-            contrib = (
+            ranks = (
                 edges.join(ranks.withColumnRenamed("url", "src"), "src")
                 .groupBy("dst")
-                .agg(F.sum(F.col("y") * F.col("p")).alias("c"))
+                .agg((F.lit(base) + damping * F.sum(F.col("y") * F.col("p"))).alias("y"))
                 .withColumnRenamed("dst", "url")
             )
-            ranks = nodes.join(contrib, "url", "left").select(
-                "url", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("y")
-            )
         done += rounds_per_check
         ranks = ranks.checkpoint(eager=True)
         change = (
