@@ -276,3 +276,65 @@ def test_outlinks_parameters_and_site_report(spark, sf, facts_pd):
             "conversions": int(t.conversions) if t is not None else 0,
         })
     assert_same_rows(traffic.site_report(spark, sf), rows)
+
+
+def test_index_jobs_against_python(spark, sf, facts_pd):
+    from visitflow.plans import index as index_jobs
+
+    docs = [r.asDict() for r in spark.read.parquet(f"{sf}/visit_index.parquet").collect() if r.visitId != ""]
+    latest: dict[str, dict] = {}
+    for d in docs:
+        cur = latest.get(d["visitId"])
+        newer = cur is None or d["indexed_at"] > cur["indexed_at"] or (
+            d["indexed_at"] == cur["indexed_at"] and d["doc_id"].encode() < cur["doc_id"].encode()
+        )
+        if newer:
+            latest[d["visitId"]] = d
+    fresh = {r.visitId: r._asdict() for r in facts_pd.itertuples(index=False)}
+    compared = ("serverDate", "serverHour", "localHour", "countryCode", "device", "duration", "nbUrl", "urls")
+    states = []
+    for vid in set(latest) | set(fresh):
+        i, t = latest.get(vid), fresh.get(vid)
+        if i is None:
+            state = "missing"
+        elif t is None:
+            state = "extra"
+        elif any((list(i[c]) if c == "urls" else i[c]) != (list(t[c]) if c == "urls" else t[c]) for c in compared):
+            state = "changed"
+        else:
+            continue
+        states.append({"visitId": vid, "state": state, "indexUrls": i["nbUrl"] if i else None, "topicUrls": t["nbUrl"] if t else None})
+    assert_same_rows(index_jobs.visit_index_reconcile(spark, sf), states)
+    merged = []
+    for vid in set(latest) | set(fresh):
+        row = fresh.get(vid) or latest[vid]
+        merged.append({**{c: row[c] for c in ("visitId", *compared)}, "source": "new" if vid in fresh else "kept"})
+    assert_same_rows(index_jobs.visit_index_upsert(spark, sf), merged, ["visitId", *compared, "source"])
+
+
+def test_identity_components_against_union_find(spark, sf, facts_pd):
+    from visitflow.plans import mining as mining_jobs
+
+    parent: dict[tuple, tuple] = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in facts_pd.itertuples():
+        if r.visitorId != "":
+            find(("v", r.visitorId))
+            if r.userId != "":
+                parent[find(("v", r.visitorId))] = find(("u", r.userId))
+    groups = defaultdict(list)
+    for node in list(parent):
+        groups[find(node)].append(node)
+    expected = []
+    for members in groups.values():
+        visitors = sorted((n[1] for n in members if n[0] == "v"), key=lambda v: v.encode())
+        users = [n for n in members if n[0] == "u"]
+        for v in visitors:
+            expected.append({"visitorId": v, "personId": visitors[0], "visitors": len(visitors), "members": len(users)})
+    assert_same_rows(mining_jobs.visitor_identity_components(spark, sf), expected)
