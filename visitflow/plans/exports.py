@@ -42,9 +42,22 @@ def export_to_messages(
     return spark.read.format(sink_format).load(f"{target}/messages").select("topic", "key", "value", "path")
 
 
-def export_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """The nine-field visit table straight from export files, with each row's file."""
-    return exports.export_visits(export_files(spark, folder))
+def export_visits(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The nine-field visit table straight from export files, with each row's file.
+
+    Visits, malformed records (path, ordinal, reason, text) and rejected files
+    are written below ``target`` (a new folder below the shared checkpoint
+    folder when not given); the visits are read back and returned.
+    """
+    target = target or new_run_dir(spark, "export_visits")
+    files = export_files(spark, folder)
+    records = exports.export_records(files).checkpoint(eager=True)
+    parsed = parse_raw(records)
+    visits_of_parsed(parsed, keep=("path",)).write.mode("overwrite").parquet(f"{target}/visits")
+    bad = parsed.where(F.col("_status") != "ok").select("path", "record", F.col("_status").alias("reason"), "value")
+    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
+    exports.rejected_files(files).write.mode("overwrite").parquet(f"{target}/rejected")
+    return spark.read.parquet(f"{target}/visits")
 
 
 def export_inventory(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ from visitflow.plans import inputs
 from visitflow.operators.visits import parsed_visits
 from visitflow.schemas import VISIT_COLUMNS
 from visitflow.session import new_run_dir
-from visitflow.sinks.writers import load_table, path_exists
+from visitflow.sinks.writers import BATCH_COLUMN, load_table, path_exists, write_batch
+from visitflow.streaming.upserts import read_latest_version
 
 
 def visit_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,9 +29,20 @@ def visit_index_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return ix.reconcile(visit_index(spark, folder), inputs.facts(spark, folder))
 
 
-def visit_index_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The index merged with the latest parsed visits: one document per visit id."""
-    return ix.merge_visits(visit_index(spark, folder), inputs.facts(spark, folder))
+def visit_index_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The index merged with the latest parsed visits: one document per visit id.
+
+    The merged index is written as a new version of ``target`` (one
+    ``_batch`` partition per version, committed whole), so readers of the
+    newest committed version switch from the old index to the new one at once.
+    """
+    target = target or new_run_dir(spark, "visit_index_versions")
+    merged = ix.merge_visits(visit_index(spark, folder), inputs.facts(spark, folder))
+    version = 0
+    if path_exists(spark, target):
+        version = (spark.read.parquet(target).agg(F.max(BATCH_COLUMN)).first()[0] or 0) + 1
+    write_batch(merged, target, version, writer="index")
+    return read_latest_version(spark, target)
 
 
 def conform_to_mapping(spark: SparkSession, folder: str, type_name: str = "visitSessionTyped") -> DataFrame:

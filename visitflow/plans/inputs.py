@@ -1,8 +1,8 @@
 """Shared inputs of the jobs, read from a folder of tables.
 
 ``visit_facts`` is derived here from the broker dump; jobs that run daily
-would read the table written by :func:`visitflow.plans.visits.write_visit_facts`
-instead, which is the same rows.
+can read the table written by :func:`visitflow.plans.traffic.visit_facts`
+instead, which holds the same rows.
 """
 
 from __future__ import annotations

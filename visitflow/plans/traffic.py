@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitflow.operators import pages, reports, sketches
 from visitflow.plans import inputs
+from visitflow.session import new_run_dir
 
 
-def visit_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per visit: site, visitor, referrer, conversion and actions."""
-    return inputs.facts(spark, folder)
+def visit_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One current row per visit: site, visitor, referrer, conversion and actions.
+
+    The table is written to ``target`` (a new folder below the shared
+    checkpoint folder when not given) for downstream jobs, and read back.
+    """
+    target = target or new_run_dir(spark, "visit_facts")
+    inputs.facts(spark, folder).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def daily_site_summary(spark: SparkSession, folder: str) -> DataFrame:
