@@ -69,10 +69,3 @@ def conform_to_mapping(df: DataFrame, mapping: IndexMapping) -> DataFrame:
         if name in types
     }
     return df.withColumns(changes) if changes else df
-
-
-def mapping_schema(mapping: IndexMapping) -> T.StructType:
-    """The declared fields as a schema, for creating an empty target."""
-    return T.StructType(
-        [T.StructField(name, MAPPING_TYPES[spec.get("type", "string")]) for name, spec in mapping.fields.items()]
-    )
