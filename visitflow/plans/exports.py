@@ -31,14 +31,20 @@ def export_to_messages(
     sink the published rows are read back and returned; with Kafka the
     framed rows are returned as they were sent.
     """
-    files = export_files(spark, folder)
-    messages = exports.export_messages(files)
+    framed = exports.frame_export(export_files(spark, folder)).persist()
+    records = framed.select("path", F.explode("records").alias("value"))
+    messages = records.select(F.lit("visit-log").alias("topic"), exports.record_key(F.col("value")).alias("key"), "value", "path")
     if sink_format == "kafka":
-        publish_keyed(messages, "visit-log", sink_format="kafka", options=options)
+        publish_keyed(messages, "visit-log", sink_format="kafka", options=options, extra=("path",))
+        framed.unpersist()
         return messages
     target = target or new_run_dir(spark, "export_messages")
-    exports.rejected_files(files).write.mode("overwrite").parquet(f"{target}/rejected")
-    publish_keyed(messages, "visit-log", sink_format=sink_format, path=f"{target}/messages", options=options, extra=("path",))
+    try:
+        rejected = framed.where("rejected").select("path", F.lit(exports.REJECT_REASON).alias("reason"))
+        rejected.write.mode("overwrite").parquet(f"{target}/rejected")
+        publish_keyed(messages, "visit-log", sink_format=sink_format, path=f"{target}/messages", options=options, extra=("path",))
+    finally:
+        framed.unpersist()
     return spark.read.format(sink_format).load(f"{target}/messages").select("topic", "key", "value", "path")
 
 
@@ -50,13 +56,17 @@ def export_visits(spark: SparkSession, folder: str, target: str | None = None) -
     folder when not given); the visits are read back and returned.
     """
     target = target or new_run_dir(spark, "export_visits")
-    files = export_files(spark, folder)
-    records = exports.export_records(files).checkpoint(eager=True)
-    parsed = parse_raw(records)
-    visits_of_parsed(parsed, keep=("path",)).write.mode("overwrite").parquet(f"{target}/visits")
-    bad = parsed.where(F.col("_status") != "ok").select("path", "record", F.col("_status").alias("reason"), "value")
-    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
-    exports.rejected_files(files).write.mode("overwrite").parquet(f"{target}/rejected")
+    framed = exports.frame_export(export_files(spark, folder)).persist()
+    parsed = parse_raw(framed.select("path", F.posexplode("records").alias("record", "value"))).persist()
+    try:
+        visits_of_parsed(parsed, keep=("path",)).write.mode("overwrite").parquet(f"{target}/visits")
+        bad = parsed.where(F.col("_status") != "ok").select("path", "record", F.col("_status").alias("reason"), "value")
+        bad.write.mode("overwrite").parquet(f"{target}/quarantine")
+        rejected = framed.where("rejected").select("path", F.lit(exports.REJECT_REASON).alias("reason"))
+        rejected.write.mode("overwrite").parquet(f"{target}/rejected")
+    finally:
+        parsed.unpersist()
+        framed.unpersist()
     return spark.read.parquet(f"{target}/visits")
 
 
