@@ -56,10 +56,14 @@ def offset_gaps(messages: DataFrame, bucket_bits: int = OFFSET_BUCKET_BITS) -> D
 
 
 def partition_skew(messages: DataFrame) -> DataFrame:
-    """Messages and bytes per topic partition, share of the topic and rank in it."""
-    per_partition = distinct_positions(messages).groupBy("topic", "partition").agg(
+    """Messages and bytes per topic partition, share of the topic and rank in it.
+
+    Lengths are taken before copies are dropped, so no message body is shuffled.
+    """
+    sized = messages.select(*POSITION, F.coalesce(F.octet_length("value"), F.lit(0)).alias("_bytes"))
+    per_partition = distinct_positions(sized).groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("bytes"),
+        F.sum("_bytes").cast("long").alias("bytes"),
     )
     topic_w = Window.partitionBy("topic")
     rank_w = Window.partitionBy("topic").orderBy(F.col("messages").desc(), F.col("partition").asc())
@@ -74,18 +78,23 @@ def partition_skew(messages: DataFrame) -> DataFrame:
 
 
 def message_size_stats(messages: DataFrame) -> DataFrame:
-    """Value sizes per topic and UTC day, with the number of null values."""
-    size = F.octet_length("value")
+    """Value sizes per topic and UTC day, with the number of null values.
+
+    Sizes are taken before copies are dropped, so the shuffle carries
+    positions and lengths rather than message bodies.
+    """
+    size = F.col("_bytes")
+    sized = messages.select(*POSITION, "timestamp", F.octet_length("value").alias("_bytes"))
     return (
-        distinct_positions(messages)
+        distinct_positions(sized)
         .withColumn("day", F.to_date("timestamp"))
         .groupBy("topic", "day")
         .agg(
-            F.count("value").alias("messages"),
+            F.count("_bytes").alias("messages"),
             F.min(size).cast("int").alias("minBytes"),
             F.max(size).cast("int").alias("maxBytes"),
             F.avg(size).alias("avgBytes"),
-            F.count_if(F.col("value").isNull()).alias("nulls"),
+            F.count_if(F.col("_bytes").isNull()).alias("nulls"),
         )
         .where(F.col("messages") > 0)
     )
