@@ -104,18 +104,24 @@ def exact_duplicate_messages(messages: DataFrame) -> DataFrame:
     """Records stored more than once: same topic, key and value (null keys alike).
 
     ``copies`` counts rows, ``offsets`` distinct positions among them, so a
-    redelivery at a new offset and a stored copy are told apart.
+    redelivery at a new offset and a stored copy are told apart. Counting
+    runs on a SHA-256 of the value, so those shuffles carry hashes and
+    positions; message bodies are fetched afterwards only for duplicated
+    records (a semi join that AQE broadcasts when the duplicate set is small).
     """
-    per_position = (
-        messages.where(F.col("value").isNotNull())
-        .groupBy("topic", "key", "value", "partition", "offset")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    return (
-        per_position.groupBy("topic", "key", "value")
+    keys = ["topic", "key", "_h"]
+    present = messages.where(F.col("value").isNotNull()).withColumn("_h", F.sha2(F.col("value"), 256))
+    per_position = present.groupBy(*keys, "partition", "offset").agg(F.count(F.lit(1)).alias("_n"))
+    counts = (
+        per_position.groupBy(*keys)
         .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("offsets"))
         .where(F.col("copies") > 1)
-        .select("topic", utf8("key").alias("key"), utf8("value").alias("value"), "copies", "offsets")
+    )
+    same = [present[c].eqNullSafe(counts[c]) for c in keys]
+    bodies = present.join(counts, same, "left_semi").groupBy(*keys).agg(F.first("value").alias("value"))
+    joined = counts.join(bodies, [counts[c].eqNullSafe(bodies[c]) for c in keys])
+    return joined.select(
+        counts["topic"], utf8(counts["key"]).alias("key"), utf8(bodies["value"]).alias("value"), "copies", "offsets"
     )
 
 
