@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.operators import index as ix
-from visitflow.operators.mapping import conform_to_mapping as _conform, load_mapping
-from visitflow.plans import inputs
+from visitflow.operators.mapping import conform_to_mapping as _conform
+from visitflow.operators.mapping import load_mapping
 from visitflow.operators.visits import parsed_visits
+from visitflow.plans import inputs
 from visitflow.schemas import VISIT_COLUMNS
 from visitflow.session import new_run_dir
 from visitflow.sinks.writers import BATCH_COLUMN, load_table, path_exists, write_batch
