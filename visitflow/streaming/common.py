@@ -27,11 +27,17 @@ class StreamTargets:
 @dataclass(frozen=True)
 class RunOptions:
     """How a stream runs: ``available_now`` drains what is there and stops;
-    otherwise micro-batches fire every ``interval``."""
+    otherwise micro-batches fire every ``interval``.
+
+    ``shuffle_partitions`` sets the query's shuffle and state-store partitions.
+    Spark fixes them when a query first starts (they are kept in its
+    checkpoint), so size them for the expected batch, not the session default.
+    """
 
     available_now: bool = False
     interval: str = "5 seconds"
     after_write: BatchHook | None = None
+    shuffle_partitions: int | None = None
 
     def apply(self, writer: DataStreamWriter) -> DataStreamWriter:
         if self.available_now:
@@ -61,4 +67,13 @@ def run_batches(
     writer = stream.writeStream.foreachBatch(wrapped).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
-    return options.apply(writer).start()
+    if options.shuffle_partitions is None:
+        return options.apply(writer).start()
+    # The query clones the session's settings when it starts.
+    conf = stream.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(options.shuffle_partitions))
+    try:
+        return options.apply(writer).start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
