@@ -26,7 +26,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from visitflow.operators.graph import connected_components
 from visitflow.session import shared_dir

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitflow.session import shared_dir
+
 PREFIX_CHARS = 8
 
 
@@ -48,6 +50,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``rule``. A url that is null or has no ``://`` has an empty host and path. All
     columns and rows of ``pages`` stay; columns of the added names are replaced.
     """
+    shared_dir(pages.sparkSession)
     malformed = rules.where(~F.coalesce(F.col("path").rlike(r"(?s)\A/(.*/)?\z"), F.lit(False)) | F.col("host").isNull())
     if malformed.limit(1).count():
         raise ValueError("rules need a host, and a path that starts and ends with a slash")
@@ -66,6 +69,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .where(F.col("digest") == F.col("rule_digest"))
         .groupBy("url")
         .agg(F.max_by(F.struct("rule", "verdict"), F.length("rule")).alias("_found"))
+        .checkpoint(eager=True)  # a finished table, so that Spark can split the join where one url is most of the pages
     )
     return pages.join(found, "url", "left").select(
         *[pages[f"`{c}`"] for c in pages.columns],
