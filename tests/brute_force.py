@@ -11,12 +11,14 @@ import xml.etree.ElementTree as ET
 
 
 def java_int(text: str | None) -> int:
-    """Integer.parseInt semantics: sign plus decimal digits of any script, 32 bits."""
+    """Integer.parseInt semantics: sign plus decimal digits (any script, below U+10000), 32 bits."""
     if text is None or text == "":
         return -1
     body = text[1:] if text[0] in "+-" else text
     if body == "" or not all(unicodedata.category(c) == "Nd" for c in body):
         return -1
+    if max(body) > "\uffff":
+        return -1
     value = int("".join(str(unicodedata.digit(c)) for c in body))
     if text[0] == "-":
         value = -value

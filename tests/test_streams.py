@@ -16,7 +16,15 @@ from visitflow.sources.broker import read_topic_stream
 from visitflow.streaming.common import RunOptions, StreamTargets
 from visitflow.streaming.feeds import report_from_batches, start_envelope_ingest, start_offset_report
 from visitflow.streaming.ingest import start_visit_ingest
-from visitflow.streaming.upserts import read_latest_version, start_dedup_visits
+from visitflow.streaming.upserts import (
+    compact_changes,
+    first_visits,
+    latest_visits,
+    merged_index,
+    read_latest_version,
+    start_visit_changes,
+    visitor_sessions,
+)
 from visitflow.streaming.windows import start_visit_counts
 
 DRAIN = RunOptions(available_now=True)
@@ -77,16 +85,16 @@ def test_ingest_restart_writes_each_message_once(spark, scratch):
     assert reasons == [(7, "malformed"), (8, "null")]
 
 
-def test_dedup_keeps_earliest_copy_and_totals(spark, scratch):
+def test_dedup_keeps_the_earliest_copy_and_totals_follow_the_latest(spark, scratch):
     landing = land(spark, f"{scratch}/landing", drops_of_visits())
     targets = StreamTargets(f"{scratch}/out", f"{scratch}/cp")
     stream = read_topic_stream(spark, ["visit-log", "visit-log-backfill"], source_format="parquet", path=landing,
                                options={"maxFilesPerTrigger": "1"})
-    start_dedup_visits(stream, targets, totals=f"{scratch}/totals", options=DRAIN).awaitTermination()
-    kept = {r.visitId: r.nbUrl for r in read_batches(spark, targets.output).collect()}
+    start_visit_changes(stream, targets, totals=f"{scratch}/totals", options=DRAIN).awaitTermination()
+    kept = {r.visitId: r.nbUrl for r in first_visits(spark, targets.output).collect()}
     assert kept == {"v1": 1, "v2": 1, "v3": 1}
     totals = [(r.idSite, r.visits, r.actions) for r in read_latest_version(spark, f"{scratch}/totals").collect()]
-    assert totals == [(-1, 3, 3)]
+    assert totals == [(-1, 3, 4)]
 
 
 def test_offsets_and_windows(spark, scratch):
@@ -120,6 +128,9 @@ def test_envelopes_feed_both_outputs(spark, scratch):
         (None, '{"payload":null}', "connect-lines", 0, 4, T0),
         (None, "nope", "connect-lines", 0, 5, T0),
         (None, '{"payload":"cut', "connect-lines", 0, 6, T0),
+        (None, '{"payload":"a"} junk', "connect-lines", 0, 7, T0),
+        (None, '{"payload":"a"}{"payload":"b"}', "connect-lines", 0, 8, T0),
+        (None, "{'payload':'a'}", "connect-lines", 0, 9, T0),
     ]
     landing = land(spark, f"{scratch}/landing", [rows])
     targets = StreamTargets(f"{scratch}/docs", f"{scratch}/cp", f"{scratch}/q")
@@ -127,12 +138,10 @@ def test_envelopes_feed_both_outputs(spark, scratch):
     start_envelope_ingest(stream, targets, DRAIN, console=False).awaitTermination()
     docs = sorted((r.input is None, r.input) for r in read_batches(spark, targets.output).collect())
     assert docs == [(False, "2026/03/02 03:09:33 INFO a x"), (False, "42"), (False, 'a"b'), (True, None)]
-    assert sorted(r.offset for r in read_batches(spark, targets.quarantine).collect()) == [5, 6]
+    assert sorted(r.offset for r in read_batches(spark, targets.quarantine).collect()) == [5, 6, 7, 8, 9]
 
 
 def test_index_upsert_keeps_newest_copy_across_batches(spark, scratch):
-    from visitflow.streaming.upserts import merged_index, start_index_upsert
-
     # Made-up visits: the newest copy of "v1" arrives first, an older one later.
     drops = [
         [("v1", visit_xml("v1", "Tablet"), "visit-log", 0, 9, T0 + dt.timedelta(days=2))],
@@ -150,6 +159,36 @@ def test_index_upsert_keeps_newest_copy_across_batches(spark, scratch):
     targets = StreamTargets(f"{scratch}/changes", f"{scratch}/cp")
     stream = read_topic_stream(spark, ["visit-log", "visit-log-backfill"], source_format="parquet", path=landing,
                                options={"maxFilesPerTrigger": "1"})
-    start_index_upsert(stream, targets, DRAIN).awaitTermination()
+    start_visit_changes(stream, targets, options=DRAIN).awaitTermination()
     merged = {r.visitId: (r.device, r.source) for r in merged_index(spark, index, targets.output).collect()}
     assert merged == {"v1": ("Tablet", "new"), "v2": ("Desktop", "new"), "v3": ("TV", "kept")}
+
+
+def visit_at(vid: str, visitor: str, start: int, site: int = 1) -> str:
+    """A made-up visit with one action."""
+    return (
+        f"<row><idVisit>{vid}</idVisit><idSite>{site}</idSite><visitorId>{visitor}</visitorId>"
+        f"<actionDetails><row><type>action</type><timestamp>{start}</timestamp></row></actionDetails></row>"
+    )
+
+
+def test_visits_settle_on_the_same_copies_in_any_order(spark, scratch):
+    # The first copy of "a" arrives second, "b" arrives 20 days behind, and a later copy of "c" has another visitor and site.
+    day = dt.timedelta(days=1)
+    drops = [
+        [("a", visit_at("a", "x", 1000), "visit-log", 0, 5, T0 + 20 * day), ("c", visit_at("c", "y", 9000), "visit-log", 0, 6, T0 + 21 * day)],
+        [("a", visit_at("a", "first", 1000), "visit-log", 0, 4, T0 + 19 * day), ("b", visit_at("b", "x", 2800), "visit-log", 0, 1, T0)],
+        [("c", visit_at("c", "x", 4601, site=2), "visit-log", 0, 7, T0 + 22 * day), ("d", "<row/>", "visit-log", 0, 8, T0)],
+    ]
+    for name, order in (("forward", drops), ("backward", drops[::-1])):
+        run = f"{scratch}/{name}"
+        landing = land(spark, f"{run}/landing", order)
+        stream = read_topic_stream(spark, ["visit-log"], source_format="parquet", path=landing, options={"maxFilesPerTrigger": "1"})
+        start_visit_changes(stream, StreamTargets(f"{run}/log", f"{run}/cp"), totals=f"{run}/totals", options=DRAIN).awaitTermination()
+        compact_changes(spark, f"{run}/log", f"{run}/short", upto_batch=2)
+        for log in (f"{run}/log", f"{run}/short"):
+            assert sorted((r.visitId, r.visitorId) for r in first_visits(spark, log).collect()) == [("a", "first"), ("b", "x"), ("c", "y")]
+            # Starts 1,800 seconds apart share a session; 1,801 seconds apart they don't.
+            sessions = visitor_sessions(latest_visits(spark, log)).orderBy("sessionStart").collect()
+            assert [(r.visitorId, r.visits, (r.sessionEnd - r.sessionStart).seconds) for r in sessions] == [("x", 2, 1800), ("x", 1, 0)]
+        assert sorted(tuple(r) for r in read_latest_version(spark, f"{run}/totals").collect()) == [(1, 2, 2), (2, 1, 1)]

@@ -34,6 +34,9 @@ CASES = [
     ),
     ("<visit><idVisit>9</idVisit><x><deviceType>no</deviceType></x></visit>", ("9", "", -1, -1, "", "", -1, 0, [])),
     ("<row><deviceType>Smart<b>phone</b></deviceType></row>", ("", "", -1, -1, "", "Smartphone", -1, 0, [])),
+    ("<row><deviceType>&lt;b&gt;TV&lt;/b&gt;</deviceType></row>", ("", "", -1, -1, "", "<b>TV</b>", -1, 0, [])),
+    ("<?xml version='1.0'?>\n<!-- a --><row><idVisit>7</idVisit></row >\n<!-- b -->", ("7", "", -1, -1, "", "", -1, 0, [])),
+    ("<visit/>", ("", "", -1, -1, "", "", -1, 0, [])),
     ("<row>\r\n\t<idVisit>7</idVisit>\r\n\t<serverDate>2026-03-02</serverDate>\r\n</row>", ("7", "2026-03-02", -1, -1, "", "", -1, 0, [])),
 ]
 
@@ -54,9 +57,10 @@ def test_hand_written_messages(spark):
 
 def test_null_and_malformed_are_quarantined(spark):
     values = ["<row><idVisit>1</idVisit>", None, "junk", "", "<row><idVisit>2</idVisit></row>"]
+    values += ["<row></row>junk", "junk<row></row>", "<row/><row/>", "<a></a><b></b>", "<row></row><row><idVisit>3</idVisit></row>"]
     df = _messages(spark, values)
     reasons = {r["offset"]: r["reason"] for r in quarantine(df, keep=("offset",)).collect()}
-    assert reasons == {0: "malformed", 1: "null", 2: "malformed", 3: "malformed"}
+    assert reasons == {0: "malformed", 1: "null", 2: "malformed", 3: "malformed", **dict.fromkeys(range(5, 10), "malformed")}
     assert [r["visitId"] for r in parsed_visits(df).collect()] == ["2"]
 
 

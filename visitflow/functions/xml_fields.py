@@ -21,10 +21,12 @@ INTEGER_TEXT = r"\A[+-]?\p{Nd}+\z"
 def _digit_translation() -> tuple[str, str]:
     """Every non-ASCII decimal digit (Unicode category Nd) and its ASCII value.
 
+    Only those of one UTF-16 unit: ``Integer.parseInt`` reads unit by unit and rejects the others.
+
     Built from the Unicode database rather than listed by hand.
     """
     src = "".join(
-        chr(cp) for cp in range(0x80, 0x110000) if unicodedata.category(chr(cp)) == "Nd"
+        chr(cp) for cp in range(0x80, 0x10000) if unicodedata.category(chr(cp)) == "Nd"
     )
     dst = "".join(str(unicodedata.digit(ch)) for ch in src)
     return src, dst

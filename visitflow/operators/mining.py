@@ -19,19 +19,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitflow.operators.graph import connected_components
 from visitflow.operators.pages import page_transitions
 from visitflow.operators.reports import with_returning
 
-CHECKPOINT_EVERY = 5
-
-
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    """Persist each round; checkpoint every few rounds to cut the lineage."""
-    if round_no % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def url_pagerank(
     facts: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 400, rounds_per_check: int = 10
 ) -> DataFrame:
@@ -51,6 +42,7 @@ def url_pagerank(
     edges = edges.join(out_w, "from").select(
         F.col("from").alias("src"), F.col("to").alias("dst"), (F.col("w") / F.col("out")).alias("p")
     )
+    edges = edges.checkpoint(eager=True)
     nodes = edges.select(F.col("src").alias("url")).union(edges.select(F.col("dst").alias("url"))).distinct()
     self_edges = nodes.select(F.col("url").alias("src"), F.col("url").alias("dst"), F.lit(0.0).alias("p"))
     edges = edges.unionByName(self_edges).checkpoint(eager=True)
@@ -78,33 +70,27 @@ def url_pagerank(
         )
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {done} rounds")
     total = ranks.agg(F.sum("y")).first()[0]
     return ranks.select("url", (F.col("y") / F.lit(total)).alias("rank"))
 
 
-def identity_components(facts: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_components(facts: DataFrame) -> DataFrame:
     """Connected components of visitor ids linked through logged-in user ids.
 
-    Labels (the smallest visitorId reachable) alternate between user and
-    visitor nodes until no label changes; rounds equal the graph diameter.
+    ``personId`` is the smallest visitorId of the component. Long chains of shared
+    logins take few rounds, and rounds run until no link changes.
     """
     visitors = facts.where(F.col("visitorId") != "").select("visitorId").distinct()
     links = facts.where((F.col("visitorId") != "") & (F.col("userId") != "")).select("visitorId", "userId").distinct()
     links = links.checkpoint(eager=True)
-    labels = visitors.withColumn("label", F.col("visitorId")).persist()
-    for round_no in range(1, max_rounds + 1):
-        user_label = links.join(labels, "visitorId").groupBy("userId").agg(F.min("label").alias("ulabel"))
-        pulled = links.join(user_label, "userId").groupBy("visitorId").agg(F.min("ulabel").alias("pulled"))
-        new = (
-            labels.join(pulled, "visitorId", "left")
-            .select("visitorId", "label", F.least("label", F.coalesce("pulled", "label")).alias("next"))
-        )
-        new = _cut(new, round_no)
-        changed = new.where(F.col("next") != F.col("label")).limit(1).count()
-        labels.unpersist()
-        labels = new.select("visitorId", F.col("next").alias("label"))
-        if changed == 0:
-            break
+    # Visitors of one user link to the smallest of them.
+    smallest = links.groupBy("userId").agg(F.min("visitorId").alias("first"))
+    found = connected_components(links.join(smallest, "userId").select("visitorId", "first"))
+    labels = visitors.join(found.withColumnRenamed("node", "visitorId"), "visitorId", "left").select(
+        "visitorId", F.coalesce("component", "visitorId").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("visitors"))
     members = (
         links.join(labels, "visitorId").select("label", "userId").distinct()
@@ -168,6 +154,8 @@ def visit_kmeans(facts: DataFrame, k: int = 5, seed: int = 7, max_rounds: int =
         centers = new
         if moved < tol:
             break
+    else:
+        raise RuntimeError(f"clusters still change after {max_rounds} rounds")
     return feats.select("visitId", _nearest(centers).cast("int").alias("cluster"))
 
 

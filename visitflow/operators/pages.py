@@ -104,7 +104,7 @@ def outlink_hosts(facts: DataFrame) -> DataFrame:
 
 
 # Server generation time: a decimal number of seconds followed by "s".
-GENERATION_TIME = r"^[0-9]+(\.[0-9]+)?s$"
+GENERATION_TIME = r"\A[0-9]+(\.[0-9]+)?s\z"
 
 
 def slow_pages(detailed: DataFrame, min_views: int = 20) -> DataFrame:

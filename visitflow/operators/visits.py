@@ -7,14 +7,15 @@ One ``from_xml`` per message, with every leaf declared as a list of texts:
 - fields come from direct children of the root, whatever its name,
 - absent fields take a sentinel (``""``, ``-1``, ``0``, ``[]``), never null.
 
-A value that is null or not well-formed XML is not a visit: it is routed to a
-quarantine with its position and a reason instead.
+A value that is null or not one well-formed XML document is not a visit: it is
+routed to a quarantine with its position and a reason instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from visitflow.functions.xml_fields import (
     action_full_url,
@@ -33,7 +34,21 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
+# A document with its prolog, if it has one or its root has another name than <row>.
+OTHER_DOCUMENT = r"(?s)^(?:\s|<\?.*?\?>|<!--.*?-->)*<([^\s/>!?]+)(?:(/>)|([\s>].*)</\1(\s*>))((?:\s|<\?.*?\?>|<!--.*?-->)*)$"
+
+# from_xml reads the first element and ignores what follows. Inside this wrapper it sees
+# every element and all text beside them.
+WRAPPED = T.StructType(
+    [
+        T.StructField("row", T.ArrayType(T.StructType([f for f in RAW_VISIT.fields if f.name != CORRUPT_COLUMN]))),
+        T.StructField("_VALUE", T.StringType()),
+        T.StructField(CORRUPT_COLUMN, T.StringType()),
+    ]
+)
+
 RAW = "_visit"
+PLAIN_DEVICE = "_plain_device"
 ACTIONS = "_actions"
 STATUS = "_status"
 
@@ -46,13 +61,18 @@ def parse_raw(messages: DataFrame, value: str = "value") -> DataFrame:
     would evaluate ``from_xml`` again.
     """
     text = F.col(value).cast("string")
-    parsed = messages.withColumn(RAW, F.explode(F.array(F.from_xml(text, RAW_VISIT, XML_OPTIONS))))
+    body = F.when(text.rlike(r"^\s*<row[\s/>]"), text).otherwise(F.regexp_replace(text, OTHER_DOCUMENT, "<row$2$3</row$4"))
+    body = F.regexp_replace(body, r"^<row/></row$", "<row/>")
+    document = F.from_xml(F.concat(F.lit("<doc>"), body, F.lit("</doc>")), WRAPPED, XML_OPTIONS)
+    parsed = messages.withColumn("_doc", F.explode(F.array(document)))
+    whole = (F.size("_doc.row") == 1) & (F.trim(F.coalesce("_doc._VALUE", F.lit(""))) == "") & F.col(f"_doc.{CORRUPT_COLUMN}").isNull()
     status = (
         F.when(F.col(value).isNull(), F.lit("null"))
-        .when(F.col(RAW).isNull() | F.col(f"{RAW}.{CORRUPT_COLUMN}").isNotNull(), F.lit("malformed"))
-        .otherwise(F.lit("ok"))
+        .when(F.coalesce(whole, F.lit(False)), F.lit("ok"))
+        .otherwise(F.lit("malformed"))
     )
-    return parsed.withColumn(STATUS, status)
+    plain = text.rlike(r"<deviceType>[^<]*</deviceType>")
+    return parsed.withColumns({RAW: F.get("_doc.row", 0), STATUS: status, PLAIN_DEVICE: plain}).drop("_doc")
 
 
 def _record_columns(raw: Column, actions: Column) -> list[Column]:
@@ -62,7 +82,8 @@ def _record_columns(raw: Column, actions: Column) -> list[Column]:
         first_int(raw["visitServerHour"]).alias("serverHour"),
         first_int(raw["visitLocalHour"]).alias("localHour"),
         F.upper(first_text(raw["countryCode"])).alias("countryCode"),
-        flat_text(raw["deviceType"]).alias("device"),
+        # Markup that was escaped is text; only real child elements are flattened.
+        F.when(F.col(PLAIN_DEVICE), first_text(raw["deviceType"])).otherwise(flat_text(raw["deviceType"])).alias("device"),
         first_int(raw["visitDuration"]).alias("duration"),
         F.size(actions).alias("nbUrl"),
         action_urls(actions).alias("urls"),

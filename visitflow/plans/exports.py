@@ -14,8 +14,8 @@ from visitflow.sources.export_folder import read_export_folder
 
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Export files, one row per file, spread over the cluster's cores when few."""
-    return inputs.spread(inputs.table(spark, folder, "export_files"))
+    """Export files, one row per file."""
+    return inputs.table(spark, folder, "export_files")
 
 
 def export_to_messages(

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitflow.operators.exports import REJECT_REASON
+from visitflow.sources.files import decoded_path
 
 RECORD_START = "\t<row>"
 WRAPPER_PREFIXES = ("<?xml", "<result", "</result>")
@@ -46,7 +47,7 @@ def export_lines(lines: DataFrame, root: str) -> DataFrame:
     text = F.regexp_replace("value", "\r$", "")
     text = F.when(block == 0, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     out = lines.select(
-        F.regexp_extract(F.col("file_path"), below, 1).alias("path"),
+        decoded_path(F.regexp_extract(F.col("file_path"), below, 1)).alias("path"),
         block.alias("block"),
         F.monotonically_increasing_id().alias("idx"),
         text.alias("line"),

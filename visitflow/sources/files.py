@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def decoded_path(path: Column) -> Column:
+    """A file's path as it is named; Spark reports it with blanks and other characters as ``%20`` and so on."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def lines_with_path(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file below ``root``, with the file's path below ``root``.
 
@@ -19,6 +24,6 @@ def lines_with_path(spark: SparkSession, root: str) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(base)
     below = re.escape(base.removeprefix("file:")) + "(/.*)$"
     return lines.select(
-        F.regexp_extract(F.col("_metadata.file_path"), below, 1).alias("name"),
+        decoded_path(F.regexp_extract(F.col("_metadata.file_path"), below, 1)).alias("name"),
         F.regexp_replace("value", "\r$", "").alias("line"),
     )

@@ -33,7 +33,7 @@ def start_envelope_ingest(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_envelopes(batch).persist()
         try:
-            documents = parsed.where("_ok").select(F.col("_env.payload").alias("input"))
+            documents = parsed.where("_ok").select(F.col("_env.value.payload").alias("input"))
             write_batch(documents, targets.output, batch_id, writer)
             if console:
                 print_rows(documents)
