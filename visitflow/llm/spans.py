@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitflow.llm.words import blocks, find_words, hash_runs, mix
+from visitflow.session import shared_dir
 
 _STOP = np.zeros(256, dtype=bool)
 _STOP[list(b".!?\n")] = True
@@ -71,13 +72,15 @@ def repeated_runs(docs: DataFrame, span: int = 3) -> DataFrame:
     Returns ``doc_id, text_hash, covered`` for each document that has some, where
     ``covered`` lists the numbers, from 0, of the sentences that begin them.
     """
+    shared_dir(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     runs = texts.mapInArrow(_hash_spans(span), f"doc_id {id_type}, text_hash long, sentence int, run long")
     place = F.struct("doc_id", "text_hash", "sentence")
     # A document stored twice has its runs in the same places, so it doesn't repeat itself.
     ends = runs.groupBy("run").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
-    repeated = ends.where("origin != latest").select("run", "origin")
+    # A finished table, so that Spark can split the join where one run fills much of the corpus.
+    repeated = ends.where("origin != latest").select("run", "origin").checkpoint(eager=True)
     later = runs.join(repeated, "run").where(place != F.col("origin"))
     return later.groupBy("doc_id", "text_hash").agg(F.collect_set("sentence").alias("covered"))
 
