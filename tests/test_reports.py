@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 from collections import Counter, defaultdict
+from zoneinfo import ZoneInfo, available_timezones
 
 import brute_force as bf
 import pandas as pd
@@ -11,6 +14,7 @@ import pytest
 from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
+from visitflow.operators import reports, visitors
 from visitflow.plans import traffic
 from visitflow.sources.broker import visit_messages
 from visitflow.sources.tables import read_table
@@ -338,3 +342,77 @@ def test_identity_components_against_union_find(spark, sf, facts_pd):
         for v in visitors:
             expected.append({"visitorId": v, "personId": visitors[0], "visitors": len(visitors), "members": len(users)})
     assert_same_rows(mining_jobs.visitor_identity_components(spark, sf), expected)
+
+
+def _day(text: str) -> dt.date | None:
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%d").date() if len(text) == 10 else None
+    except ValueError:
+        return None
+
+
+def test_visitor_retention(spark, sf, facts_pd):
+    days = defaultdict(set)
+    for r in facts_pd.itertuples():
+        if r.visitorId != "" and _day(r.serverDate):
+            days[(r.idSite, r.visitorId)].add(_day(r.serverDate))
+    seen = Counter((site, min(found), (d - min(found)).days) for (site, _), found in days.items() for d in found)
+    rows = [
+        {"idSite": s, "cohort": c, "day": d, "visitors": n, "share": n / seen[(s, c, 0)]} for (s, c, d), n in seen.items()
+    ]
+    assert_same_rows(traffic.visitor_retention(spark, sf), rows)
+
+
+def test_site_local_hours(spark, sf, facts_pd):
+    zones = {r.site_id: r.timezone for r in read_table(spark, sf, "sites").collect()}
+    visits, same, unreported = Counter(), Counter(), Counter()
+    for r in facts_pd.itertuples():
+        hour, zone = None, zones.get(r.idSite)
+        if zone in available_timezones() and _day(r.serverDate) and 0 <= r.serverHour <= 23:
+            utc = dt.datetime.combine(_day(r.serverDate), dt.time(r.serverHour), dt.timezone.utc)
+            hour = utc.astimezone(ZoneInfo(zone)).hour
+        key = (r.idSite, hour)
+        visits[key] += 1
+        same[key] += r.localHour == hour
+        unreported[key] += not 0 <= r.localHour <= 23
+    rows = [{"idSite": k[0], "hour": k[1], "visits": n, "same": same[k], "unreported": unreported[k]} for k, n in visits.items()]
+    assert_same_rows(traffic.site_local_hours(spark, sf), rows)
+
+
+def test_unknown_time_zone_gives_no_hour(spark):
+    facts = spark.createDataFrame(
+        [(1, "2026-03-02", 10, 10), (2, "2026-07-02", 23, 24), (3, "2026-02-30", 1, 1)],
+        "idSite int, serverDate string, serverHour int, localHour int",
+    )
+    sites = spark.createDataFrame([(1, "Mars/Olympus"), (2, "Europe/Paris"), (3, "UTC")], "site_id int, timezone string")
+    assert_same_rows(reports.site_local_hours(facts, sites), [(1, None, 1, 0, 0), (2, 1, 1, 0, 1), (3, None, 1, 0, 0)])
+
+
+def test_conversion_attribution_against_a_scan_of_all_visits(spark):
+    dice = random.Random(3)
+    rows = [
+        (f"v{n}", dice.choice([1, 2]), dice.choice(["a", "b", ""]), dice.choice(["", "direct", "search", "website"]),
+         dice.choice([0, 1, -1]), dice.choice([None, *range(0, 20000, 1800)]))
+        for n in range(300)
+    ]
+    credited, own = Counter(), Counter()
+    for vid, site, visitor, referrer, converted, start in rows:
+        if converted != 1:
+            continue
+        touches = [
+            (r[5], r[0], r[3]) for r in rows
+            if visitor != "" and None not in (start, r[5]) and (r[1], r[2]) == (site, visitor) and r[5] <= start and r[3] not in ("", "direct")
+        ]
+        credited[(site, max(touches)[2] if touches else referrer)] += 1
+        own[(site, referrer)] += 1
+    columns = "visitId string, idSite int, visitorId string, referrerType string, converted int, start long"
+    got = visitors.conversion_attribution(spark.createDataFrame(rows, columns))
+    assert_same_rows(got, [(*k, credited[k], own[k]) for k in credited.keys() | own.keys()])
+
+
+def test_reports_read_a_stored_visit_table(spark, sf, scratch):
+    traffic.visit_facts(spark, sf, target=scratch)
+    got = traffic.daily_site_summary(spark, "no such folder", stored=scratch)
+    plan = got._jdf.queryExecution().toString()
+    assert "from_xml" not in plan and "actionTypes" not in plan.split("== Physical Plan ==")[1]
+    assert_same_rows(got, [r.asDict() for r in traffic.daily_site_summary(spark, sf).collect()])

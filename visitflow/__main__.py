@@ -37,9 +37,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--stored", help="stored visit table that traffic reports read instead of the messages")
     args = parser.parse_args(argv)
+    extra = {"stored": args.stored} if args.stored else {}
+    if extra and "stored" not in inspect.signature(jobs[args.job]).parameters:
+        parser.error(f"{args.job} doesn't read the stored visit table")
     spark = build_session(args.master, app_name=f"visitflow-{args.job}")
-    result = jobs[args.job](spark, args.tables)
+    result = jobs[args.job](spark, args.tables, **extra)
     result.write.mode("overwrite").format(args.format).save(args.output)
 
 

@@ -67,6 +67,11 @@ def epoch_seconds(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long"))
 
 
+def first_action_seconds(actions: str | Column) -> Column:
+    """A visit's start in epoch seconds: the smallest valid timestamp of its actions, or null."""
+    return F.array_min(F.transform(actions, lambda a: epoch_seconds(a["timestamp"])))
+
+
 def first_int(texts: Column, fallback: int = -1) -> Column:
     """First occurrence of a tag read with :func:`integer_or`."""
     return integer_or(F.get(texts, 0), fallback)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitflow.functions.times import valid_day
 from visitflow.operators.visits import parsed_visits, quarantine
 from visitflow.sources.broker import POSITION, distinct_positions, utf8
 
@@ -177,7 +178,7 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
 def group_start_positions(commits: DataFrame, messages: DataFrame, group: str, topics: list[str]) -> DataFrame:
     """Where a group resumes on each partition of its topics.
 
-    Its latest commit, unless there is none or it lies outside the partition's
+    Its latest commit (``commits`` may be the positions that the group itself recorded), unless there is none or it lies outside the partition's
     offsets (first to last + 1); then the partition's first offset.
     """
     mine = commits.where((F.col("group_id") == group) & F.col("topic").isin(topics))
@@ -203,11 +204,6 @@ def delay_band(hours: Column) -> Column:
     return expr
 
 
-def valid_day(text: Column) -> Column:
-    """The date of a strict ``yyyy-MM-dd`` text, or null."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
-
-
 def late_deliveries(visit_messages: DataFrame) -> DataFrame:
     """Visit messages per topic and delay band (broker time after the visit's day ended)."""
     rows = parsed_visits(visit_messages, keep=(*POSITION, "timestamp")).dropDuplicates(list(POSITION))

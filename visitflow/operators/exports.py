@@ -17,7 +17,7 @@ indented with spaces) cannot be framed and is rejected as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.operators.visits import XML_OPTIONS, parse_raw, visits_of_parsed
@@ -97,6 +97,17 @@ def export_visits(files: DataFrame, content: str = "content", path: str = "path"
     return visits_of_parsed(parsed, keep=("path",))
 
 
+def lacking_visits(found: DataFrame, published: DataFrame) -> DataFrame:
+    """Visits of export records (``visitId, value, path, record, modified_at``) that ``published`` lacks.
+
+    One row per visit, from the file changed last (ties: smaller path, then the earlier record).
+    """
+    rows = found.where(F.col("visitId") != "").select("visitId", "value", "path", "record", "modified_at")
+    order = Window.partitionBy("visitId").orderBy(F.col("modified_at").desc(), "path", "record")
+    newest = rows.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
+    return newest.join(published.where(F.col("visitId") != "").select("visitId").distinct(), "visitId", "left_anti")
+
+
 def export_quarantine(files: DataFrame, content: str = "content", path: str = "path") -> DataFrame:
     """Records that are not well-formed XML, with path, ordinal and reason."""
     parsed = parse_raw(export_records(files, content, path))

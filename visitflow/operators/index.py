@@ -93,3 +93,27 @@ def index_coverage(index: DataFrame, facts: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("visits"), F.count_if(F.col("_in").isNotNull()).alias("indexed"))
         .withColumn("share", F.col("indexed") / F.col("visits"))
     )
+
+
+def index_freshness(visits: DataFrame, index: DataFrame) -> DataFrame:
+    """Per site: its newest kept message, its newest document, and the seconds between them.
+
+    ``visits`` holds ``visitId, idSite, timestamp``, one row per visit. The lag is negative
+    when the index is newer than the topics, and null when no visit of the site is indexed.
+    """
+    indexed = index.where(F.col("visitId") != "").groupBy("visitId").agg(F.max("indexed_at").alias("indexed_at"))
+    newest = visits.join(indexed, "visitId", "left").groupBy("idSite").agg(
+        F.max("timestamp").alias("newestMessage"), F.max("indexed_at").alias("newestIndexed")
+    )
+    micros = F.unix_micros("newestMessage") - F.unix_micros("newestIndexed")
+    return newest.withColumn("lagSeconds", F.floor(micros / F.lit(1_000_000)).cast("long"))
+
+
+def without_visitors(index: DataFrame, visits: DataFrame, visitors: list[str]) -> DataFrame:
+    """The index without any document of a visit that one of ``visitors`` made.
+
+    ``visits`` holds ``visitId, visitorId`` for every message, redeliveries included: one
+    message that names a listed visitor is enough.
+    """
+    theirs = visits.where(F.col("visitorId").isin(visitors) & (F.col("visitId") != "")).select("visitId").distinct()
+    return index.join(theirs, "visitId", "left_anti").select(*index.columns)

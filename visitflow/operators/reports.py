@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitflow.functions.times import valid_day
+
 # Visit duration bands in seconds: (label, lowest, highest); open ends are None.
 DURATION_BANDS = (
     ("0", 0, 0),
@@ -193,6 +195,25 @@ def site_report(facts: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def site_local_hours(facts: DataFrame, sites: DataFrame) -> DataFrame:
+    """Visits per site and clock hour in the site's time zone, against the local hour that visits report.
+
+    Visits whose hour can't be told (no valid date or hour, unknown site or zone) count under a null hour.
+    """
+    counts = facts.groupBy("idSite", "serverDate", "serverHour", "localHour").agg(F.count(F.lit(1)).alias("n"))
+    year = [F.lit(n) for n in (2000, 1, 1, 0, 0, 0)]
+    known_zone = F.try_make_timestamp_ltz(*year, F.col("timezone")).isNotNull()
+    zones = sites.select(F.col("site_id").alias("idSite"), F.when(known_zone, F.col("timezone")).alias("zone"))
+    hours = F.when(F.col("serverHour").between(0, 23), F.col("serverHour"))
+    utc = F.timestamp_seconds(F.unix_date(valid_day(F.col("serverDate"))).cast("long") * 86400 + hours * 3600)
+    placed = counts.join(zones, "idSite", "left").withColumn("hour", F.hour(F.from_utc_timestamp(utc, F.col("zone"))))
+    return placed.groupBy("idSite", "hour").agg(
+        F.sum("n").alias("visits"),
+        F.sum(F.when(F.col("localHour") == F.col("hour"), F.col("n")).otherwise(0)).alias("same"),
+        F.sum(F.when(F.col("localHour").between(0, 23), 0).otherwise(F.col("n"))).alias("unreported"),
+    )
+
+
 def heavy_visitors(facts: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` visitors by visits; the limit is the report itself."""
     per_visitor = (

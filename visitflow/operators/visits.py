@@ -177,9 +177,12 @@ def visit_records(messages: DataFrame) -> DataFrame:
     return parsed_visits(messages).select(*VISIT_COLUMNS)
 
 
-def visit_facts_from(messages: DataFrame, with_actions: bool = False) -> DataFrame:
-    """The wide visit table: one current row per visit (latest delivery)."""
+def visit_facts_from(messages: DataFrame, with_actions: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The wide visit table: one current row per visit (latest delivery).
+
+    ``keep`` adds columns of that delivery's position: ``timestamp``, ``partition`` or ``offset``.
+    """
     detailed = parsed_visit_details(messages, keep=("timestamp", "partition", "offset"))
     latest = latest_per_visit(detailed)
-    cols = list(VISIT_FACT_COLUMNS) + (["actions"] if with_actions else [])
+    cols = [*VISIT_FACT_COLUMNS, *keep] + (["actions"] if with_actions else [])
     return latest.select(*cols)

@@ -27,25 +27,65 @@ def export_to_messages(
 ) -> DataFrame:
     """Publish one keyed message per visit record of the export files (topic visit-log).
 
-    Rejected files are listed beside the published messages. With a file
-    sink the published rows are read back and returned; with Kafka the
-    framed rows are returned as they were sent.
+    Rejected files are listed below ``target``, beside the published messages. With a
+    file sink the published rows are read back and returned; with Kafka the framed rows
+    are returned as they were sent.
     """
+    target = target or new_run_dir(spark, "export_messages")
     framed = exports.frame_export(export_files(spark, folder)).persist()
     records = framed.select("path", F.explode("records").alias("value"))
     messages = records.select(F.lit("visit-log").alias("topic"), exports.record_key(F.col("value")).alias("key"), "value", "path")
-    if sink_format == "kafka":
-        publish_keyed(messages, "visit-log", sink_format="kafka", options=options, extra=("path",))
+    try:
+        _list_rejected(framed, target)
+        return _publish(messages, "visit-log", sink_format, target, options)
+    finally:
         framed.unpersist()
+
+
+def _list_rejected(framed: DataFrame, target: str) -> None:
+    rejected = framed.where("rejected").select("path", F.lit(exports.REJECT_REASON).alias("reason"))
+    rejected.write.mode("overwrite").parquet(f"{target}/rejected")
+
+
+def _list_malformed(parsed: DataFrame, target: str) -> None:
+    bad = parsed.where(F.col("_status") != "ok").select("path", "record", F.col("_status").alias("reason"), "value")
+    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
+
+
+def _publish(messages: DataFrame, topic: str, sink_format: str, target: str, options: dict[str, str] | None) -> DataFrame:
+    publish_keyed(messages, topic, sink_format=sink_format, path=f"{target}/messages", options=options, extra=("path",))
+    if sink_format == "kafka":
         return messages
-    target = target or new_run_dir(spark, "export_messages")
+    sent = messages.sparkSession.read.format(sink_format).schema(messages.schema).load(f"{target}/messages")
+    return sent.select("topic", "key", "value", "path")
+
+
+def export_backfill(
+    spark: SparkSession,
+    folder: str,
+    sink_format: str = "parquet",
+    target: str | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Publish the visits that export files hold and the topics lack (topic visit-log-backfill).
+
+    Each visit goes out once, as the latest changed file has it. Rejected files and
+    malformed records are listed below ``target``. Once the topics hold these messages,
+    another run publishes nothing.
+    """
+    target = target or new_run_dir(spark, "export_backfill")
+    framed = exports.frame_export(export_files(spark, folder), keep=("modified_at",)).persist()
+    parsed = parse_raw(framed.select("path", "modified_at", F.posexplode("records").alias("record", "value"))).persist()
     try:
-        rejected = framed.where("rejected").select("path", F.lit(exports.REJECT_REASON).alias("reason"))
-        rejected.write.mode("overwrite").parquet(f"{target}/rejected")
-        publish_keyed(messages, "visit-log", sink_format=sink_format, path=f"{target}/messages", options=options, extra=("path",))
+        _list_rejected(framed, target)
+        _list_malformed(parsed, target)
+        found = visits_of_parsed(parsed, keep=("path", "modified_at", "record", "value"))
+        lacking = inputs.reused(exports.lacking_visits(found, inputs.visit_rows(spark, folder)))
     finally:
+        parsed.unpersist()
         framed.unpersist()
-    return spark.read.format(sink_format).load(f"{target}/messages").select("topic", "key", "value", "path")
+    messages = lacking.select(F.lit("visit-log-backfill").alias("topic"), F.col("visitId").alias("key"), "value", "path")
+    return _publish(messages, "visit-log-backfill", sink_format, target, options)
 
 
 def export_visits(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -60,10 +100,8 @@ def export_visits(spark: SparkSession, folder: str, target: str | None = None) -
     parsed = parse_raw(framed.select("path", F.posexplode("records").alias("record", "value"))).persist()
     try:
         visits_of_parsed(parsed, keep=("path",)).write.mode("overwrite").parquet(f"{target}/visits")
-        bad = parsed.where(F.col("_status") != "ok").select("path", "record", F.col("_status").alias("reason"), "value")
-        bad.write.mode("overwrite").parquet(f"{target}/quarantine")
-        rejected = framed.where("rejected").select("path", F.lit(exports.REJECT_REASON).alias("reason"))
-        rejected.write.mode("overwrite").parquet(f"{target}/rejected")
+        _list_malformed(parsed, target)
+        _list_rejected(framed, target)
     finally:
         parsed.unpersist()
         framed.unpersist()

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from visitflow.operators import index as ix
 from visitflow.operators.mapping import conform_to_mapping as _conform
 from visitflow.operators.mapping import load_mapping
-from visitflow.operators.visits import parsed_visits
+from visitflow.operators.visits import parsed_visit_details, parsed_visits, visit_facts_from
 from visitflow.plans import inputs
 from visitflow.schemas import VISIT_COLUMNS
 from visitflow.session import new_run_dir
-from visitflow.sinks.writers import BATCH_COLUMN, load_table, path_exists, write_batch
-from visitflow.streaming.upserts import read_latest_version
+from visitflow.sinks.writers import load_table, path_exists, read_version, write_version
+
+# The visitor id of a crawler whose visits are not wanted in the index.
+CRAWLER = "7c1e9a04d2b85f36"
 
 
 def visit_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,17 +35,26 @@ def visit_index_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 def visit_index_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The index merged with the latest parsed visits: one document per visit id.
 
-    The merged index is written as a new version of ``target`` (one
-    ``_batch`` partition per version, committed whole), so readers of the
-    newest committed version switch from the old index to the new one at once.
+    The merged index is written as a new version of ``target``, so readers
+    switch from the old index to the new one at once.
     """
     target = target or new_run_dir(spark, "visit_index_versions")
-    merged = ix.merge_visits(visit_index(spark, folder), inputs.facts(spark, folder))
-    version = 0
-    if path_exists(spark, target):
-        version = (spark.read.parquet(target).agg(F.max(BATCH_COLUMN)).first()[0] or 0) + 1
-    write_batch(merged, target, version, writer="index")
-    return read_latest_version(spark, target)
+    write_version(ix.merge_visits(visit_index(spark, folder), inputs.facts(spark, folder)), target)
+    return read_version(spark, target)
+
+
+def visitor_erasure(spark: SparkSession, folder: str, visitors: tuple[str, ...] = (CRAWLER,), target: str | None = None) -> DataFrame:
+    """The index without the documents of the given visitors, written as a new version of ``target``."""
+    target = target or new_run_dir(spark, "visit_index_versions")
+    visits = parsed_visit_details(inputs.visit_msgs(spark, folder)).select("visitId", "visitorId")
+    write_version(ix.without_visitors(visit_index(spark, folder), visits, list(visitors)), target)
+    return read_version(spark, target)
+
+
+def index_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each site's newest document trails its newest message."""
+    visits = visit_facts_from(inputs.visit_msgs(spark, folder), keep=("timestamp",))
+    return ix.index_freshness(visits.select("visitId", "idSite", "timestamp"), visit_index(spark, folder))
 
 
 def conform_to_mapping(spark: SparkSession, folder: str, type_name: str = "visitSessionTyped") -> DataFrame:

@@ -2,7 +2,7 @@
 
 ``visit_facts`` is derived here from the broker dump; jobs that run daily
 can read the table written by :func:`visitflow.plans.traffic.visit_facts`
-instead, which holds the same rows.
+instead (``stored``), which holds the same rows.
 """
 
 from __future__ import annotations
@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitflow.operators import visits as V
 from visitflow.operators.envelopes import payload_documents
+from visitflow.schemas import VISIT_FACT, VISIT_FACT_COLUMNS
 from visitflow.session import shared_dir, use_utc
 from visitflow.sources.broker import line_messages, visit_messages
 from visitflow.sources.tables import read_table
 
+# Partition column of a stored visit table: the date of serverDate, null when it is none.
+DAY_COLUMN = "_day"
+
 
 def broker(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
@@ -30,8 +34,15 @@ def visit_rows(spark: SparkSession, folder: str) -> DataFrame:
     return V.visit_records(visit_msgs(spark, folder))
 
 
-def facts(spark: SparkSession, folder: str, with_actions: bool = False) -> DataFrame:
-    """The wide visit table: one row per visitId, from its latest delivery."""
+def facts(spark: SparkSession, folder: str, with_actions: bool = False, stored: str | None = None) -> DataFrame:
+    """The wide visit table: one row per visitId, from its latest delivery.
+
+    ``stored`` names a copy that :func:`visitflow.plans.traffic.visit_facts` wrote; it is
+    read instead of parsing the messages. It doesn't hold the details of single actions.
+    """
+    if stored and not with_actions:
+        use_utc(spark)
+        return spark.read.schema(VISIT_FACT).parquet(stored).select(*VISIT_FACT_COLUMNS)
     return V.visit_facts_from(visit_msgs(spark, folder), with_actions=with_actions)
 
 
@@ -45,9 +56,9 @@ def reused(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def facts_reused(spark: SparkSession, folder: str, with_actions: bool = False) -> DataFrame:
-    """:func:`facts`, materialised once for jobs that read it twice."""
-    return reused(facts(spark, folder, with_actions))
+def facts_reused(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    """The visit table for jobs that read it more than once: stored, or parsed once and materialised."""
+    return facts(spark, folder, stored=stored) if stored else reused(facts(spark, folder))
 
 
 def envelope_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,22 +82,26 @@ VISIT_RECORD = T.StructType(
 VISIT_COLUMNS = tuple(f.name for f in VISIT_RECORD.fields)
 
 # The wide visit table (one current row per visit) that reports read.
-VISIT_FACT_COLUMNS = (
-    "visitId",
-    "idSite",
-    "visitorId",
-    "userId",
-    "referrerType",
-    "converted",
-    "serverDate",
-    "serverHour",
-    "localHour",
-    "countryCode",
-    "device",
-    "duration",
-    "nbUrl",
-    "urls",
-    "actionTypes",
+VISIT_FACT = T.StructType(
+    [
+        VISIT_RECORD["visitId"],
+        T.StructField("idSite", INT, False),
+        T.StructField("visitorId", STR, False),
+        T.StructField("userId", STR, False),
+        T.StructField("referrerType", STR, False),
+        T.StructField("converted", INT, False),
+        *VISIT_RECORD.fields[1:],
+        T.StructField("actionTypes", T.ArrayType(STR, False), False),
+    ]
+)
+VISIT_FACT_COLUMNS = tuple(f.name for f in VISIT_FACT.fields)
+
+# A raw message in the archive, under its UTC day.
+ARCHIVED_MESSAGE = T.StructType(
+    [
+        *[BROKER_RECORD[c] for c in ("topic", "partition", "offset", "key", "value", "timestamp")],
+        T.StructField("day", T.DateType()),
+    ]
 )
 
 # A JSON envelope written by a connector: the schema member is ignored.

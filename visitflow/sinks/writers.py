@@ -52,6 +52,52 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    """Finished versions of a table, oldest first."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table}/version-*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(found.getPath().getParent().getName().removeprefix("version-")) for found in fs.globStatus(pattern) or [])
+
+
+def write_version(df: DataFrame, table: str) -> None:
+    """Write ``df`` as the next version of ``table``. Readers see the one before until it is finished."""
+    last = (_versions(df.sparkSession, table) or [-1])[-1]
+    df.write.mode("overwrite").parquet(f"{table}/version-{last + 1}")
+
+
+def read_version(spark: SparkSession, table: str) -> DataFrame:
+    """The newest finished version of a table."""
+    return spark.read.parquet(f"{table}/version-{_versions(spark, table)[-1]}")
+
+
+def append_missing(
+    rows: DataFrame,
+    target: str,
+    key: tuple[str, ...],
+    within: tuple[str, ...],
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    partition_by: tuple[str, ...] = (),
+) -> None:
+    """Append the rows whose ``key`` the target lacks, so that writing them again changes nothing.
+
+    Equal keys have equal ``within`` columns. Only the part of the target that lies within
+    the rows' ranges of those columns is read.
+    """
+    spark, options = rows.sparkSession, options or {}
+    fresh = rows.dropDuplicates(list(key))
+    if path_exists(spark, target):
+        ranges = rows.agg(*[F.struct(F.min(c), F.max(c)).alias(c) for c in within]).first()
+        there = spark.read.format(fmt).options(**options).schema(rows.schema).load(target)
+        for column in within:
+            there = there.where(F.col(column).between(*ranges[column]))
+        fresh = fresh.join(there.select(*key), list(key), "left_anti")
+    if partition_by:
+        fresh = fresh.hint("rebalance", *partition_by)
+    fresh.select(*rows.columns).write.mode("append").format(fmt).options(**options).partitionBy(*partition_by).save(target)
+
+
 def load_table(df: DataFrame, target: str, mode: str = "keep", shards: int | None = None, fmt: str = "parquet") -> None:
     """Load rows into a target, creating it when missing.
 

@@ -7,13 +7,16 @@ is read and computed once. Outputs are replaced per batch id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from visitflow.operators.audit import offset_ranges
 from visitflow.operators.envelopes import parse_envelopes
-from visitflow.sinks.writers import print_rows, write_batch, writer_id
+from visitflow.session import shared_dir
+from visitflow.sinks.writers import print_rows, read_batches, write_batch, writer_id
 from visitflow.sources.broker import POSITION, utf8
 from visitflow.streaming.common import RunOptions, StreamTargets, run_batches
 
@@ -78,6 +81,24 @@ def report_from_batches(batches: DataFrame) -> DataFrame:
     )
 
 
+def recorded_positions(spark: SparkSession, positions: str) -> DataFrame:
+    """The positions that a group recorded over all its runs: one past the furthest offset read.
+
+    Pass them to :func:`visitflow.operators.audit.group_start_positions` to go on from there.
+    """
+    return read_batches(spark, positions).groupBy("group_id", "topic", "partition").agg(
+        F.max("committed_offset").alias("committed_offset"), F.max("committed_at").alias("committed_at")
+    )
+
+
+def starting_offsets(starts: DataFrame) -> str:
+    """Start positions (one row per topic partition) as Kafka's ``startingOffsets`` option."""
+    offsets: dict[str, dict[str, int]] = {}
+    for topic, partition, offset in starts.select("topic", "partition", "startOffset").collect():
+        offsets.setdefault(topic, {})[str(partition)] = offset
+    return json.dumps(offsets, sort_keys=True)
+
+
 def start_group_consume(
     messages: DataFrame,
     starts: DataFrame,
@@ -96,6 +117,9 @@ def start_group_consume(
     to ``positions``.
     """
     writer = writer_id(targets.checkpoint)
+    shared_dir(starts.sparkSession)
+    # Settled once: a plan over the whole topic would run again in every batch.
+    starts = starts.checkpoint(eager=True)
     # One row per topic partition: broadcast when the count is within bounds.
     small = starts.count() <= MAX_BROADCAST_ROWS
     positions_side = F.broadcast(starts) if small else starts
