@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import brute_force as bf
+from conftest import assert_same_rows
 
 from visitflow.operators.exports import export_inventory, export_messages, frame_export
 from visitflow.sources.tables import read_table
@@ -83,3 +84,15 @@ def test_folder_framing_across_small_splits(spark, scratch):
         path = f"/{name}"
         assert (path in rejected_paths) == want_rejected, name
         assert [got.get(path, {})[k] for k in sorted(got.get(path, {}))] == want, name
+
+
+def test_inventory_counts_every_record(spark, sf):
+    want = []
+    for f in read_table(spark, sf, "export_files").collect():
+        rejected, records = bf.frame_export(f.content)
+        visits = [bf.parse_visit(text) for text in records]
+        dates = [v["serverDate"] for v in visits if v and v["serverDate"] != ""]
+        status = "rejected" if rejected else "ok" if records else "empty"
+        size_right = f.length == len(f.content.encode())
+        want.append((f.path, status, len(records), visits.count(None), min(dates, default=None), max(dates, default=None), size_right))
+    assert_same_rows(export_inventory(read_table(spark, sf, "export_files")), want)

@@ -20,8 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitflow.operators.visits import XML_OPTIONS, parse_raw, visits_of_parsed
-from visitflow.schemas import CORRUPT_COLUMN, RAW_VISIT
+from visitflow.operators.visits import RAW, STATUS, parse_raw, visits_of_parsed
 
 REJECT_REASON = "record markup before the first record start"
 
@@ -117,22 +116,16 @@ def export_quarantine(files: DataFrame, content: str = "content", path: str = "p
 def export_inventory(files: DataFrame) -> DataFrame:
     """Per file: framing status, records, malformed records, server dates, length check.
 
-    Records are parsed inside each file's record array, so the report is a
-    single map-only pass with no shuffle.
+    Each record is a row of its own while it is parsed, so no task holds the parsed visits of a whole file.
     """
-    checked = files.withColumn("_bytesOk", F.col("length") == F.octet_length("content"))
-    framed = frame_export(checked, keep=("_bytesOk",))
-    parsed = F.transform("records", lambda r: F.from_xml(r, RAW_VISIT, XML_OPTIONS))
-    framed = framed.withColumn("_parsed", parsed)
-    ok = F.filter("_parsed", lambda v: v.isNotNull() & v[CORRUPT_COLUMN].isNull())
-    dates = F.filter(F.transform(ok, lambda v: F.coalesce(F.get(v["serverDate"], 0), F.lit(""))), lambda d: d != "")
-    status = F.when(F.col("rejected"), "rejected").when(F.size("records") == 0, "empty").otherwise("ok")
-    return framed.select(
-        "path",
-        status.alias("status"),
-        F.size("records").cast("long").alias("records"),
-        (F.size("records") - F.size(ok)).cast("long").alias("bad"),
-        F.array_min(dates).alias("firstDate"),
-        F.array_max(dates).alias("lastDate"),
-        F.col("_bytesOk").alias("bytesOk"),
+    framed = frame_export(files.withColumn("bytesOk", F.col("length") == F.octet_length("content")), keep=("bytesOk",))
+    parsed = parse_raw(framed.select("path", "rejected", "bytesOk", F.explode_outer("records").alias("value")))
+    date = F.when(F.col(STATUS) == "ok", F.get(F.col(RAW)["serverDate"], 0))
+    totals = parsed.withColumn("date", F.when(date != "", date)).groupBy("path", "rejected", "bytesOk").agg(
+        F.count("value").alias("records"),
+        F.count_if(F.col(STATUS) == "malformed").alias("bad"),
+        F.min("date").alias("firstDate"),
+        F.max("date").alias("lastDate"),
     )
+    status = F.when(F.col("rejected"), "rejected").when(F.col("records") == 0, "empty").otherwise("ok")
+    return totals.select("path", status.alias("status"), "records", "bad", "firstDate", "lastDate", "bytesOk")
