@@ -134,6 +134,15 @@ def test_a_long_sentence_without_stops_is_a_passage(spark):
     assert [r.text for r in got] == [f"First.\n{long}", "Second.\n"]
 
 
+def test_a_passage_is_found_wherever_it_starts_in_a_long_sentence(spark):
+    # Made-up text without stops; only the words before the shared 120 differ in number.
+    shared = " ".join(f"w{i}" for i in range(120))
+    rows = [(n, " ".join(f"own{n}x{j}" for j in range(30 + n)) + f" {shared}") for n in range(1, 12)]
+    for n, r in enumerate(without_repeats(documents(spark, rows)).orderBy("doc_id").collect(), 1):
+        assert (r.removed_words == 0 and r.text == rows[0][1]) if n == 1 else 60 <= r.removed_words <= 120
+        assert f"own{n}x{29 + n}" in r.text
+
+
 def simhash(text, size=4):
     w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
     shingles = [" ".join(w[i : i + size]) for i in range(max(1, len(w) - size + 1))] if w else []

@@ -2,8 +2,10 @@
 
 Every run of ``span`` consecutive sentences is hashed and matched over the whole
 corpus. Wherever a run is not its first occurrence, its sentences are covered;
-covered stretches of at least ``min_words`` words are cut out of the text. The
-first document, by ``doc_id``, keeps the passage.
+covered stretches of at least ``min_words`` words are cut out of the text. A
+passage that begins or ends within a sentence is covered without that sentence,
+so ``min_words`` lies below the length from which passages should go. The first
+document, by ``doc_id``, keeps the passage.
 """
 
 from __future__ import annotations
@@ -25,12 +27,17 @@ _STOP[list(b".!?\n")] = True
 # A longer sentence counts as several, so that text without stops forms runs too.
 SENTENCE_WORDS = 20
 
+# In such a sentence, one word in this many begins a new part.
+PART_EVERY = 12
+
 
 def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, number of words and first byte of every sentence, and the number of each text's first sentence.
 
-    A sentence ends at ``.``, ``!``, ``?`` or a line end, and after ``SENTENCE_WORDS``
-    words. Case and punctuation don't count.
+    A sentence ends at ``.``, ``!``, ``?`` or a line end. One of more than
+    ``SENTENCE_WORDS`` words is cut into parts of at most that many. Where, depends on
+    the words next to a cut, so that a passage has the same parts in every document,
+    whatever stands before it. Case and punctuation don't count.
     """
     words = find_words(texts)
     if not len(words.hashes):
@@ -41,6 +48,10 @@ def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     opens[1:] = stops[words.starts[1:]] > stops[words.ends[:-1]]
     opens[words.first[:-1][words.first[:-1] < words.first[1:]]] = True
     begin = np.flatnonzero(opens)
+    lengths = np.diff(np.append(begin, len(opens)))
+    pairs = mix(mix(np.roll(words.hashes, 1)) + words.hashes)
+    opens |= (pairs % np.uint64(PART_EVERY) == 0) & np.repeat(lengths > SENTENCE_WORDS, lengths)
+    begin = np.flatnonzero(opens)
     place = np.arange(len(opens)) - np.repeat(begin, np.diff(np.append(begin, len(opens))))
     begin = np.flatnonzero(place % SENTENCE_WORDS == 0)
     lengths = np.diff(np.append(begin, len(opens)))
@@ -119,7 +130,7 @@ def _cut(span: int, min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return cut
 
 
-def without_repeats(docs: DataFrame, span: int = 3, min_words: int = 40) -> DataFrame:
+def without_repeats(docs: DataFrame, span: int = 3, min_words: int = 30) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and the column ``removed_words``.
 
     ``docs`` holds ``doc_id`` and ``text``; its other columns pass through. Every row
