@@ -82,19 +82,19 @@ def _compare(cosine: float) -> Callable[[tuple, pa.Table], pa.Table]:
         turned, spaces = unit @ rotation(dimensions), _subspaces(dimensions)
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
         itself = np.array_equal(left, right)
+        own, reach = spaces[block], _reach(budget, spaces[block], dimensions)
         for part in np.array_split(left, max(1, len(left) // 256)):
-            near = np.zeros((len(part), len(right)), dtype=bool)
-            for number, space in enumerate(spaces[: block + 1]):
-                a, b = turned[part, space], turned[right, space]
-                apart = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T
-                within = apart <= _reach(budget, space, dimensions)
-                near = within & ~near if number == block else near | within  # the first block that shows a link counts it
+            a, b = turned[part, own], turned[right, own]
+            near = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T <= reach + _SLACK
             if itself:
                 near &= ids[part][:, None] < ids[right]
             i, j = np.nonzero(near)
             for some in np.array_split(np.arange(len(i)), len(i) // 50_000 + 1):
                 a, b = part[i[some]], right[j[some]]
-                linked = np.einsum("ij,ij->i", unit[a], unit[b]) >= cosine
+                gaps = (turned[a] - turned[b]) ** 2
+                shown = [gaps[:, s].sum(axis=1) <= _reach(budget, s, dimensions) for s in spaces[: block + 1]]
+                first = shown[block] & ~np.any(shown[:block], axis=0)  # the first block that shows a link counts it
+                linked = first & (np.einsum("ij,ij->i", unit[a], unit[b]) >= cosine)
                 a, b = a[linked], b[linked]
                 np.add.at(links, a, copies[b])
                 np.add.at(links, b, copies[a])
