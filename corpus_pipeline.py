@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from visitflow.llm.decontaminate import contamination
 from visitflow.llm.packing import pack_pieces, token_pieces
-from visitflow.llm.queries import TOXIC_FROM, tokenizer_file
+from visitflow.llm.queries import tokenizer_file
 from visitflow.llm.simhash import near_duplicates
 from visitflow.llm.spans import without_repeats
 from visitflow.llm.toxicity import fit_chain
@@ -34,8 +34,8 @@ def _same(docs: DataFrame, keys: DataFrame) -> F.Column:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier chain, fitted on the labelled ones, doesn't find toxic."""
     labels = read_table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
-    scored = fit_chain(docs, labels, ["poor", "toxic"]).score(docs)
-    return scored.where(F.col("p_toxic") < TOXIC_FROM).select(docs.columns)
+    chain = fit_chain(docs, labels, ["poor", "toxic"])
+    return chain.score(docs).where(F.col("p_toxic") < chain.cuts["toxic"]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -160,6 +160,20 @@ def test_the_chain_predicts_held_out_documents(spark, data_dir):
     assert np.mean([p for t, p in said if t == 0]) < 0.01
 
 
+def test_the_chain_knows_stems_in_every_language(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    chain = fit_chain(docs, labels.where("doc_id % 4 > 0"), ["quality", "toxic"])
+    said = defaultdict(list)
+    for r in chain.score(labels.where("doc_id % 4 = 0").join(docs, "doc_id")).collect():
+        said[r.lang if r.toxic else None].append(r.p_toxic >= chain.cuts["toxic"])
+    assert np.mean(said[None]) < 0.01
+    # These tables have only two dozen toxic examples in Spanish to learn from.
+    for lang, least in (("en", 0.9), ("de", 0.9), ("fr", 0.75), ("es", 0.3)):
+        assert np.mean(said[lang]) > least, lang
+
+
 def test_the_chain_without_or_with_one_sided_examples(spark):
     docs = spark.createDataFrame([(1, "a b", 0), (2, None, 0), (None, "", 0)], "doc_id long, text string, p_toxic int")
     labels = spark.createDataFrame([(1, 1, None), (1, 1, None), (None, 0, 1)], "doc_id long, rude int, toxic int")

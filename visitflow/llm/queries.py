@@ -27,8 +27,6 @@ URL_RULES = [
     ("net", "/fr/", "block"),
 ]
 
-TOXIC_FROM = 0.5
-
 
 def tokenizer_file() -> str:
     """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
@@ -79,8 +77,8 @@ def toxicity_chain(spark: SparkSession, folder: str) -> ClassifierChain:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probabilities of poor quality and of toxicity, and the verdict."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    scored = toxicity_chain(spark, folder).score(docs)
-    return scored.select("doc_id", "p_poor", "p_toxic", (F.col("p_toxic") >= TOXIC_FROM).alias("toxic"))
+    chain = toxicity_chain(spark, folder)
+    return chain.score(docs).select("doc_id", "p_poor", "p_toxic", (F.col("p_toxic") >= chain.cuts["toxic"]).alias("toxic"))
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:

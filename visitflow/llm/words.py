@@ -109,3 +109,21 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the number of each text's first word (one more entry: the total)."""
     found = find_words(texts)
     return found.hashes, found.first
+
+
+def word_parts(words: Words, chosen: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` bytes in the ``chosen`` words, each word with a mark at both ends.
+
+    Returns for each run the place of its word in ``chosen``, in order, and its hash. Case doesn't count.
+    """
+    lengths = words.ends[chosen] - words.starts[chosen] + 2
+    word = np.repeat(np.arange(len(chosen)), lengths)
+    place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    inner = (place > 0) & (place < lengths[word] - 1)
+    values = np.full(len(word), _STEP)
+    values[inner] = _BYTE_VALUE[words.data[words.starts[chosen][word[inner]] + place[inner] - 1]]
+    begin = np.flatnonzero(place + size <= lengths[word])
+    parts = values[begin]
+    for step in range(1, size):
+        parts = mix(parts) + values[begin + step]
+    return word[begin], mix(parts)
