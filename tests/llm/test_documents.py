@@ -143,6 +143,20 @@ def test_a_passage_is_found_wherever_it_starts_in_a_long_sentence(spark):
         assert f"own{n}x{29 + n}" in r.text
 
 
+def test_a_passage_of_51_words_is_found_wherever_it_lies(spark):
+    """Made-up texts with sentences of any length, or without stops; the shared words begin and end within sentences."""
+    rng, rows = random.Random(12), []
+
+    def text(prefix, size, stops):
+        return " ".join(f"{prefix}x{i}" + ("." if stops and rng.random() < 0.08 else "") for i in range(size))
+
+    for n in range(200):
+        shared = text(f"s{n}", 51, n % 2)
+        rows += [(2 * n + k, f"{text(f'a{n}y{k}', rng.randint(5, 40), n % 2)} q{k} {shared} r{k} {text(f'b{n}y{k}', 30, n % 2)}") for k in range(2)]
+    removed = {r.doc_id: r.removed_words for r in without_repeats(documents(spark, rows)).collect()}
+    assert all(removed[2 * n] == 0 and 30 <= removed[2 * n + 1] <= 51 for n in range(200))
+
+
 def simhash(text, size=4):
     w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
     shingles = [" ".join(w[i : i + size]) for i in range(max(1, len(w) - size + 1))] if w else []

@@ -1,11 +1,12 @@
 """Remove passages that documents share, by hashing runs of consecutive sentences.
 
-Every run of ``span`` consecutive sentences is hashed and matched over the whole
-corpus. Wherever a run is not its first occurrence, its sentences are covered;
-covered stretches of at least ``min_words`` words are cut out of the text. A
-passage that begins or ends within a sentence is covered without that sentence,
-so ``min_words`` lies below the length from which passages should go. The first
-document, by ``doc_id``, keeps the passage.
+Long sentences are cut into parts, which count as sentences from there on. Every
+run of ``span`` consecutive ones is hashed and matched over the whole corpus.
+Wherever a run is not its first occurrence, its sentences are covered; covered
+stretches of at least ``min_words`` words are cut out of the text. Of a passage
+that begins and ends within sentences, up to ``PART_WORDS`` words at each end stay
+uncovered, so ``min_words`` lies below the length from which passages should go.
+The first document, by ``doc_id``, keeps the passage.
 """
 
 from __future__ import annotations
@@ -24,20 +25,17 @@ from visitflow.session import shared_dir
 _STOP = np.zeros(256, dtype=bool)
 _STOP[list(b".!?\n")] = True
 
-# A longer sentence counts as several, so that text without stops forms runs too.
-SENTENCE_WORDS = 20
-
-# In such a sentence, one word in this many begins a new part.
-PART_EVERY = 12
+# No part of a sentence has more words than this, so any 51 shared words hold at least 32 words of whole parts.
+PART_WORDS = 10
 
 
 def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, number of words and first byte of every sentence, and the number of each text's first sentence.
 
-    A sentence ends at ``.``, ``!``, ``?`` or a line end. One of more than
-    ``SENTENCE_WORDS`` words is cut into parts of at most that many. Where, depends on
-    the words next to a cut, so that a passage has the same parts in every document,
-    whatever stands before it. Case and punctuation don't count.
+    A sentence ends at ``.``, ``!``, ``?`` or a line end. One of ``PART_WORDS`` words or
+    more is cut before the word with the smallest hash of every ``PART_WORDS`` in a row.
+    So a passage has the same parts in every document, but for those at its ends,
+    whatever stands around it. Case and punctuation don't count.
     """
     words = find_words(texts)
     if not len(words.hashes):
@@ -47,14 +45,17 @@ def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     opens = np.ones(len(words.starts), dtype=bool)
     opens[1:] = stops[words.starts[1:]] > stops[words.ends[:-1]]
     opens[words.first[:-1][words.first[:-1] < words.first[1:]]] = True
+    count = len(opens) - PART_WORDS + 1
+    if count > 0:
+        least, at = words.hashes[:count], np.arange(count)
+        for step in range(1, PART_WORDS):
+            ahead = words.hashes[step : step + count]
+            at = np.where(ahead < least, np.arange(step, step + count), at)
+            least = np.minimum(ahead, least)
+        sentence = np.cumsum(opens)
+        opens[at[sentence[:count] == sentence[PART_WORDS - 1 :]]] = True
     begin = np.flatnonzero(opens)
     lengths = np.diff(np.append(begin, len(opens)))
-    pairs = mix(mix(np.roll(words.hashes, 1)) + words.hashes)
-    opens |= (pairs % np.uint64(PART_EVERY) == 0) & np.repeat(lengths > SENTENCE_WORDS, lengths)
-    begin = np.flatnonzero(opens)
-    place = np.arange(len(opens)) - np.repeat(begin, np.diff(np.append(begin, len(opens))))
-    begin = np.flatnonzero(place % SENTENCE_WORDS == 0)
-    lengths = np.diff(np.append(begin, len(opens)))
     return hash_runs(words.hashes, lengths), lengths, words.starts[begin], np.searchsorted(begin, words.first)
 
 
