@@ -40,24 +40,27 @@ def documents(spark, rows, more="lang string, shard int, text_hash string"):
     return spark.createDataFrame([(i, t, "x", 1, "y") for i, t in rows], f"doc_id long, text string, {more}")
 
 
-def test_scores_equal_a_plain_count(spark):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_equal_a_plain_count(spark, order):
     rows = corpus(1, 40)
     rows.append(rows[3])
-    count, pairs = Counter(), Counter()
+    count = Counter()
     for _, text in rows:
         w = words(text)
-        count.update(w)
-        pairs.update(zip(w, w[1:]))
-    total = sum(count.values())
+        count.update(tuple(w[i : i + n]) for n in range(1, order + 1) for i in range(len(w) - n + 1))
+    total = sum(c for gram, c in count.items() if len(gram) == 1)
+
+    def word_score(gram):
+        if len(gram) == 1:
+            return count[gram] / total
+        return count[gram] / count[gram[:-1]] if count[gram] >= 2 else 0.4 * word_score(gram[1:])
 
     def score(text):
         w = words(text)
-        logs = [math.log(count[b] / total) for b in w[:1]]
-        for a, b in zip(w, w[1:]):
-            logs.append(math.log(pairs[a, b] / count[a]) if pairs[a, b] >= 2 else math.log(0.4 * count[b] / total))
+        logs = [math.log(word_score(tuple(w[max(0, i + 1 - order) : i + 1]))) for i in range(len(w))]
         return (len(w), round(sum(logs), 6)) if w else (0, None)
 
-    got = [(r.doc_id, r.n_words, r.log_score and round(r.log_score, 6)) for r in backoff_scores(documents(spark, rows)).collect()]
+    got = [(r.doc_id, r.n_words, r.log_score and round(r.log_score, 6)) for r in backoff_scores(documents(spark, rows), order).collect()]
     assert sorted(got, key=str) == sorted([(i, *score(t)) for i, t in rows], key=str)
 
 

@@ -34,8 +34,8 @@ def tokenizer_file() -> str:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's stupid-backoff score under the bigram counts of all documents."""
-    return backoff_scores(read_table(spark, folder, "documents"))
+    """Every document's stupid-backoff score under the counts of words, pairs and triples in all documents."""
+    return backoff_scores(read_table(spark, folder, "documents"), order=3)
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Language-model scores of documents from the n-gram counts of the corpus itself.
 
-Stupid backoff with bigrams: a word after another one scores
-``count(pair) / count(first word)`` when the pair occurs at least
-``min_count`` times in the corpus, and otherwise ``backoff * count(word) / N``.
+Stupid backoff: a word scores ``count(n-gram) / count(n-gram without the word)``
+for the n-gram of ``order`` words that ends with it, when that occurs at least
+``min_count`` times in the corpus. Otherwise the n-gram loses its first word, at
+the price of a factor ``backoff``, down to ``count(word) / N`` for the word alone.
 A document's score is the sum of the logarithms over its words.
 
 Documents are dealt into blocks of bounded text size. Each block explodes its
@@ -30,15 +31,22 @@ from visitflow.session import shared_dir
 RANGE_BYTES = 16_000_000
 
 
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, hashes of each word with the one before it (of a text's first word: its own hash), and word offsets."""
+def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Hashes of the n-grams that end with each word, for every n up to ``order``; each word's place in its text; word offsets.
+
+    An n-gram that would begin before its text has no meaning; the place tells.
+    """
     words, offsets = word_hashes(texts)
-    before = np.empty_like(words)
-    before[1:] = words[:-1]
-    pairs = mix(mix(before) + words)
-    opening = offsets[:-1][offsets[:-1] < offsets[1:]]
-    pairs[opening] = words[opening]
-    return words, pairs, offsets
+    place = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
+    grams = [words]
+    for _ in range(1, order):
+        grams.append(mix(mix(np.roll(grams[-1], 1)) + words))
+    return grams, place, offsets
+
+
+def _distinct(grams: list[np.ndarray], place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams that lie within a text, in order, and how often each occurs."""
+    return np.unique(np.concatenate([g[place >= n] for n, g in enumerate(grams)]), return_counts=True)
 
 
 def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
@@ -46,10 +54,10 @@ def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
 
 
-def _count_requests(ranges: int) -> Callable[[tuple, pa.Table], pa.Table]:
+def _count_requests(ranges: int, order: int) -> Callable[[tuple, pa.Table], pa.Table]:
     def requests(key: tuple, rows: pa.Table) -> pa.Table:
-        words, pairs, _ = _ngrams(rows.column("text").combine_chunks())
-        grams, counts = np.unique(np.concatenate([words, pairs[pairs != words]]), return_counts=True)
+        every, place, _ = _ngrams(rows.column("text").combine_chunks(), order)
+        grams, counts = _distinct(every, place)
         cuts = np.searchsorted(_range_of(grams, ranges), np.arange(ranges + 1))
         filled = np.flatnonzero(np.diff(cuts))
         return pa.table(
@@ -75,20 +83,25 @@ def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.table({"block": rows.column("block"), "range": rows.column("range"), "totals": pa.array(parts, pa.binary())})
 
 
-def _score(backoff: float, min_count: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+def _score(order: int, backoff: float, min_count: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
     def score(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        words, pairs, offsets = _ngrams(rows.column("text").combine_chunks())
-        grams = np.unique(np.concatenate([words, pairs]))
+        every, place, offsets = _ngrams(rows.column("text").combine_chunks(), order)
+        grams, _ = _distinct(every, place)
         parts = answers.sort_by("range").column("totals")
         totals = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in parts] or [np.zeros(0, np.int64)])
         log_count = np.log(totals.astype(np.float64))
-        word_log = log_count[np.searchsorted(grams, words)]
-        pair_at = np.searchsorted(grams, pairs)
-        opening = pairs == words
-        known = (totals[pair_at] >= min_count) & ~opening
-        context = np.zeros(len(words))
-        context[1:] = word_log[:-1]
-        logs = np.where(known, log_count[pair_at] - context, word_log + np.where(opening, 0.0, math.log(backoff)))
+        logs = shorter = log_count[np.searchsorted(grams, every[0])]
+        known = np.zeros(len(place), dtype=bool)
+        for n in range(1, order):
+            inside = np.flatnonzero(place >= n)
+            at = np.searchsorted(grams, every[n][inside])
+            longer = np.zeros(len(place))
+            longer[inside] = log_count[at]
+            often = totals[at] >= min_count
+            logs = logs + np.where(place >= n, math.log(backoff), 0.0)
+            logs[inside[often]] = longer[inside[often]] - shorter[inside[often] - 1]
+            known[inside[often]] = True
+            shorter = longer
         sums = np.concatenate([[0.0], np.cumsum(logs)])
         alone = np.concatenate([[0], np.cumsum(~known)])
         return pa.table(
@@ -103,11 +116,11 @@ def _score(backoff: float, min_count: int) -> Callable[[tuple, pa.Table, pa.Tabl
     return score
 
 
-def backoff_scores(docs: DataFrame, backoff: float = 0.4, min_count: int = 2) -> DataFrame:
+def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, min_count: int = 2) -> DataFrame:
     """Score every row of ``docs`` (``doc_id, text``; other columns are ignored) against the whole table.
 
     Returns ``doc_id, n_words, n_backoff, log_score, word_score``: the number of
-    words, how many of them had no known pair, the summed natural logarithm,
+    words, how many of them ended no known n-gram of two words or more, the summed natural logarithm,
     and its mean per word. Words are runs of ASCII letters (lower-cased),
     digits and non-ASCII characters. A text that is null, empty or has no words
     scores null. Repeated rows count, and return, once each.
@@ -121,7 +134,7 @@ def backoff_scores(docs: DataFrame, backoff: float = 0.4, min_count: int = 2) ->
     dealt = rows.where(has_text).withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     answers = (
         dealt.groupBy("block")
-        .applyInArrow(_count_requests(ranges), "block long, range long, grams binary, counts binary")
+        .applyInArrow(_count_requests(ranges, order), "block long, range long, grams binary, counts binary")
         .groupBy("range")
         .applyInArrow(_add_up, "block long, range long, totals binary")
     )
@@ -133,7 +146,7 @@ def backoff_scores(docs: DataFrame, backoff: float = 0.4, min_count: int = 2) ->
             T.StructField("log_sum", T.DoubleType()),
         ]
     )
-    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(backoff, min_count), schema)
+    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(order, backoff, min_count), schema)
     empty = rows.where(~has_text).select("doc_id", F.lit(0).cast("long"), F.lit(0).cast("long"), F.lit(0.0))
     scored = scored.union(empty).checkpoint(eager=True)
     total = scored.agg(F.sum("n_words")).first()[0] or 1
