@@ -64,9 +64,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of the tokenised documents lies in sequences of 2048 tokens."""
-    pieces = token_pieces(docs, tokenizer_file())
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """The token ids of each piece of the documents, and where it lies in sequences of 2048 tokens."""
+    return pack_pieces(token_pieces(docs, tokenizer_file()))
 
 
 STAGES = [

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from visitflow.llm.packing import training_sequences
 
 
 def sentence(seed: int, n: int) -> str:
@@ -49,3 +54,7 @@ def test_the_whole_run_packs_every_document_left(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     assert packed.select("doc_id").distinct().count() == 66
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    sequences = [np.frombuffer(r.ids, "<u4").tolist() for r in training_sequences(packed).collect()]
+    assert any(sentence(1, 60) in tokenizer.decode(ids) for ids in sequences)
+    assert sum(map(len, sequences)) == packed.agg(F.sum("length")).first()[0]
