@@ -103,9 +103,7 @@ def test_conversation_digests(spark):
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @settings(max_examples=150, deadline=None)
@@ -116,6 +114,17 @@ def test_token_ids_equal_the_tokenizers(tokenizer, texts):
     assert [ids[a:b].tolist() for a, b in zip(begins, begins[1:])] == want
 
 
+@settings(max_examples=150, deadline=None)
+@given(texts=st.lists(st.lists(st.sampled_from(["<|endoftext|>", "<|endof", "text|>", " ", "  ", "\n", "a", "'s", "'", "<|", "é1"]), max_size=8).map("".join), max_size=5))
+def test_the_end_mark_within_a_text_is_one_token(tokenizer, texts):
+    # Made-up texts that spell the mark out, whole or in part, also across the border of two texts.
+    texts = ["a<|endoftext|>b", *texts]
+    ids, begins = load_tokenizer(queries.tokenizer_file()).token_ids(pa.array(texts, pa.string()))
+    found = [ids[a:b].tolist() for a, b in zip(begins, begins[1:])]
+    assert found == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert found[0] == [64, 50256, 65]
+
+
 def test_packed_sequences_hold_every_document(spark, tokenizer):
     texts = ["word " * n for n in (0, 1, 7, 30, 31, 32, 33, 64, 200)] * 3 + [None, "🙂 漢"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, item int")

@@ -1,7 +1,8 @@
 """Byte-level BPE token ids of many texts at once.
 
 Texts are cut into words, numbers, punctuation and white space as the
-tokenizer does before it merges bytes. Each distinct piece of a block of texts
+tokenizer does before it merges bytes. The mark for the end of a text is a token
+of its own wherever a text spells it out. Each distinct piece of a block of texts
 is encoded once, and all texts take their ids from there.
 """
 
@@ -19,6 +20,9 @@ from visitflow.llm.words import hash_runs, text_bytes
 
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The vocabulary has this mark as an added token, with the id after all others.
+END_MARK = "<|endoftext|>"
+
 # A worker forgets its pieces beyond this many, to bound its memory.
 MOST_PIECES = 3_000_000
 
@@ -69,7 +73,7 @@ class PieceTokenizer:
         """``path``: a rank file, with one token in base64 and its id per line."""
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
         self._forget()
 
     def _forget(self) -> None:
@@ -84,7 +88,7 @@ class PieceTokenizer:
         """
         line_end = self.encoding.encode_ordinary("\n")[0]
         words = np.flatnonzero(~blank)
-        ids = np.array(self.encoding.encode_ordinary("\n".join([pieces[i] for i in words])), dtype=np.uint32)
+        ids = np.array(self.encoding.encode("\n".join([pieces[i] for i in words]), allowed_special="all"), dtype=np.uint32)
         ends = np.append(np.flatnonzero(ids == line_end), len(ids))
         at, size = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
         if len(words):
@@ -111,7 +115,14 @@ class PieceTokenizer:
         begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]  # code points before each text
         first = np.zeros(len(codes), dtype=bool)
         first[begins[:-1][begins[:-1] < begins[1:]]] = True
-        starts = piece_starts(codes, first)
+        # Text before and after a mark is cut as if it stood alone.
+        marks = [m.start() for m in regex.finditer(regex.escape(END_MARK), text) if not first[m.start() + 1 : m.end()].any()]
+        alone, inner = first.copy(), np.zeros(len(codes), dtype=bool)
+        for mark in marks:
+            alone[[mark, *([mark + len(END_MARK)] if mark + len(END_MARK) < len(codes) else [])]] = True
+            inner[mark + 1 : mark + len(END_MARK)] = True
+        starts = piece_starts(codes, alone)
+        starts = starts[~inner[starts]]
         ends = np.append(starts[1:], len(codes))
         hashes, sample, piece = np.unique(hash_runs(_code_values()[codes], ends - starts), return_index=True, return_inverse=True)
         if len(self.known) > MOST_PIECES:
