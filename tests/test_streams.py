@@ -85,6 +85,20 @@ def test_ingest_restart_writes_each_message_once(spark, scratch):
     assert reasons == [(7, "malformed"), (8, "null")]
 
 
+def test_ingest_goes_on_after_messages_full_of_blanks(spark, scratch):
+    # Made-up messages: a very long prolog, nothing but blanks, and a plain visit in the next batch.
+    drops = [
+        [("v1", "\n" * 50_000 + visit_xml("v1"), "visit-log", 0, 1, T0), ("v2", " " * 50_000, "visit-log", 0, 2, T0)],
+        [("v3", "<!DOCTYPE row>" + visit_xml("v3"), "visit-log", 0, 3, T0)],
+    ]
+    landing = land(spark, f"{scratch}/landing", drops)
+    targets = StreamTargets(f"{scratch}/out", f"{scratch}/cp", f"{scratch}/q")
+    stream = read_topic_stream(spark, ["visit-log"], source_format="parquet", path=landing, options={"maxFilesPerTrigger": "1"})
+    start_visit_ingest(stream, targets, options=DRAIN).awaitTermination()
+    assert sorted(r.visitId for r in read_batches(spark, targets.output).collect()) == ["v1", "v3"]
+    assert [(r.offset, r.reason) for r in read_batches(spark, targets.quarantine).collect()] == [(2, "malformed")]
+
+
 def test_dedup_keeps_the_earliest_copy_and_totals_follow_the_latest(spark, scratch):
     landing = land(spark, f"{scratch}/landing", drops_of_visits())
     targets = StreamTargets(f"{scratch}/out", f"{scratch}/cp")

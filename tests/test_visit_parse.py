@@ -64,6 +64,36 @@ def test_null_and_malformed_are_quarantined(spark):
     assert [r["visitId"] for r in parsed_visits(df).collect()] == ["2"]
 
 
+VISIT = "<row><idVisit>1</idVisit></row>"
+# Made-up messages with long or unusual text around the root.
+LONG_OR_ODD = {
+    "blanks before": (" " * 1_000_000 + VISIT, "1"),
+    "line ends after a declaration": ("<?xml version='1.0'?>" + "\n" * 1_000_000 + VISIT, "1"),
+    "line ends after": (VISIT + "\r\n" * 500_000, "1"),
+    "comments": ("<!-- a -->" * 10_000 + VISIT + "<!-- b -->" * 10_000, "1"),
+    "another root among blanks": (" \n" * 6_000 + "<visit><idVisit>2</idVisit></visit>" + "\n<!-- c -->" * 6_000, "2"),
+    "empty root with an attribute": ("<visit site='1'/>", ""),
+    "byte-order mark": ("\ufeff" + VISIT, "1"),
+    "doctype": ("<!DOCTYPE row>" + VISIT, "1"),
+    "doctype of another root": ("<?xml version='1.0'?>\n<!DOCTYPE visit SYSTEM 'a>b.dtd'>\n<visit><idVisit>3</idVisit></visit>", "3"),
+    "doctype with declarations": ("<!DOCTYPE row [ <!-- it's ] --> <!ELEMENT row ANY> <!ENTITY x \"]>\"> ] >" + VISIT, "1"),
+    "blanks only": (" " * 1_000_000, None),
+    "open comments": ("<!--" * 100_000 + VISIT, None),
+    "open doctype": ("<!DOCTYPE row [" + "<!--" * 100_000 + VISIT, None),
+    "two doctypes": ("<!DOCTYPE row><!DOCTYPE row>" + VISIT, None),
+    "end tags cut off": ("<visit>" + "</visit" * 100_000, None),
+    # Deeper than Spark reads, so it is kept for inspection.
+    "nested 100,000 deep": ("<row>" + "<a>" * 100_000 + "</a>" * 100_000 + "</row>", None),
+}
+
+
+def test_text_around_the_root_of_any_length(spark):
+    df = _messages(spark, [value for value, _ in LONG_OR_ODD.values()]).repartition(4)
+    got = {r["offset"]: r["visitId"] for r in parsed_visits(df, keep=("offset",)).collect()}
+    assert {name: got.get(i) for i, name in enumerate(LONG_OR_ODD)} == {name: want for name, (_, want) in LONG_OR_ODD.items()}
+    assert quarantine(df, keep=("offset",)).count() == len(df.collect()) - len(got)
+
+
 def test_every_message_matches_brute_force(spark, data_dir):
     """Each visit message of the odd table and sf0.01, parsed by Spark and by ElementTree."""
     for name in ("sf0.01",):

@@ -34,8 +34,19 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-# A document with its prolog, if it has one or its root has another name than <row>.
-OTHER_DOCUMENT = r"(?s)^(?:\s|<\?.*?\?>|<!--.*?-->)*<([^\s/>!?]+)(?:(/>)|([\s>].*)</\1(\s*>))((?:\s|<\?.*?\?>|<!--.*?-->)*)$"
+# What may stand before and after the root: blanks, comments and processing instructions. The
+# possessive repeats (``++``, ``*+``) run as loops. A plain ``(...)*`` takes a stack frame for each
+# round, so one message with some thousand blanks or comments would end the whole process.
+MISC = r"(?:[ \t\r\n]++|<!--.*?-->|<\?.*?\?>)*+"
+QUOTED = r"""\"[^\"]*+\"|'[^']*+'"""
+DOCTYPE = (
+    rf"<!DOCTYPE(?:[^\[\"'>]++|{QUOTED})*+"
+    rf"(?:\[(?:[^\]\"'<]++|{QUOTED}|<!--.*?-->|<\?.*?\?>|<(?!!--|\?))*+\][ \t\r\n]*+)?+>"
+)
+PROLOG = rf"(?s)\A\uFEFF?+{MISC}(?:{DOCTYPE}{MISC})?+"
+# A document with its root: an empty element, or one from its start tag to its end tag.
+EMPTY_ROOT = rf"{PROLOG}<[^\s/>!?]++((?:\s[^<]*)?/>{MISC})\z"
+FILLED_ROOT = rf"{PROLOG}<([^\s/>!?]++)([\s>].*</)\1(\s*+>{MISC})\z"
 
 # from_xml reads the first element and ignores what follows. Inside this wrapper it sees
 # every element and all text beside them.
@@ -61,8 +72,9 @@ def parse_raw(messages: DataFrame, value: str = "value") -> DataFrame:
     would evaluate ``from_xml`` again.
     """
     text = F.col(value).cast("string")
-    body = F.when(text.rlike(r"^\s*<row[\s/>]"), text).otherwise(F.regexp_replace(text, OTHER_DOCUMENT, "<row$2$3</row$4"))
-    body = F.regexp_replace(body, r"^<row/></row$", "<row/>")
+    # A prolog can't stand inside the wrapper, and the root gets the name that its layout expects.
+    bare = F.regexp_replace(F.regexp_replace(text, EMPTY_ROOT, "<row$1"), FILLED_ROOT, "<row$2row$3")
+    body = F.when(text.rlike(r"\A<row[\s/>]"), text).otherwise(bare)
     document = F.from_xml(F.concat(F.lit("<doc>"), body, F.lit("</doc>")), WRAPPED, XML_OPTIONS)
     parsed = messages.withColumn("_doc", F.explode(F.array(document)))
     whole = (F.size("_doc.row") == 1) & (F.trim(F.coalesce("_doc._VALUE", F.lit(""))) == "") & F.col(f"_doc.{CORRUPT_COLUMN}").isNull()
