@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitflow.llm.codes import compress_vectors, with_group_error
 from visitflow.llm.decontaminate import contamination
 from visitflow.llm.packing import pack_pieces, token_pieces
 from visitflow.llm.scoring import backoff_scores
@@ -102,3 +104,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest id among its near copies."""
     found = near_duplicates(read_table(spark, folder, "documents"), shingle=4, max_distance=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's four-byte code, its error and that of its label, and a digest of the codebooks."""
+    codes, codebooks = compress_vectors(read_table(spark, folder, "embeddings"), parts=4, entries=256, rounds=4)
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return with_group_error(codes).select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
