@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from visitflow.llm.codes import compress_vectors, with_group_error
 from visitflow.llm.decontaminate import contamination
+from visitflow.llm.language import fit_languages
 from visitflow.llm.packing import pack_pieces, token_pieces
 from visitflow.llm.scoring import backoff_scores
 from visitflow.llm.shards import hilbert_shards
@@ -112,3 +113,11 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
     code = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
     return with_group_error(codes).select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the documents; ``held_out`` marks the others."""
+    remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", (remainder == 1).alias("held_out"))
+    model = fit_languages(docs.where(~F.col("held_out")))
+    return model.predict(docs.drop("lang")).select("doc_id", "held_out", "lang_pred", "score")
