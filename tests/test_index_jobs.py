@@ -15,7 +15,8 @@ from visitflow.operators.audit import group_start_positions
 from visitflow.operators.mapping import parse_mapping
 from visitflow.operators.visits import visit_records
 from visitflow.plans import exports, index
-from visitflow.sinks.writers import read_batches, read_version, write_version
+from visitflow.sinks.versions import read_version, write_version
+from visitflow.sinks.writers import read_batches
 from visitflow.sources.broker import read_topic_stream, visit_messages
 from visitflow.sources.tables import read_table
 from visitflow.streaming.__main__ import main as run_stream

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.operators import index as ix
@@ -10,9 +13,10 @@ from visitflow.operators.mapping import conform_to_mapping as _conform
 from visitflow.operators.mapping import load_mapping
 from visitflow.operators.visits import parsed_visit_details, parsed_visits, visit_facts_from
 from visitflow.plans import inputs
+from visitflow.plans.exports import export_visits
 from visitflow.schemas import VISIT_COLUMNS
 from visitflow.session import new_run_dir
-from visitflow.sinks.writers import load_table, path_exists, read_version, write_version
+from visitflow.sinks.versions import append_rows, newest_version, read_version, write_version
 
 # The visitor id of a crawler whose visits are not wanted in the index.
 CRAWLER = "7c1e9a04d2b85f36"
@@ -63,25 +67,58 @@ def conform_to_mapping(spark: SparkSession, folder: str, type_name: str = "visit
     return _conform(inputs.visit_rows(spark, folder), mapping)
 
 
-def visit_index_load(spark: SparkSession, folder: str, target: str | None = None, mode: str = "keep") -> DataFrame:
+def _fresh_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One document per visit message, conformed to the ``visitSession`` mapping, under an id made of the message's position."""
+    mapping = load_mapping(spark, inputs.table(spark, folder, "index_mappings"), "visitSession")
+    fresh = parsed_visits(inputs.visit_msgs(spark, folder), keep=("topic", "partition", "offset"))
+    return _documents(_conform(fresh, mapping), ix.document_ids())
+
+
+def _documents(visits: DataFrame, doc_id: Column) -> DataFrame:
+    return visits.select(doc_id.alias("doc_id"), *VISIT_COLUMNS, F.current_timestamp().alias("indexed_at"))
+
+
+def _make_index(spark: SparkSession, folder: str, target: str, columns: list[str]) -> None:
+    """Fill a missing index with the documents of the ``visit_index`` table."""
+    if newest_version(spark, target).number < 0:
+        append_rows(visit_index(spark, folder).select(*columns), target, load="first documents")
+
+
+def visit_index_load(spark: SparkSession, folder: str, target: str | None = None, mode: str = "keep", load: str | None = None) -> DataFrame:
     """Load freshly parsed visits into ``target`` and return its rows afterwards.
 
     A missing target is created holding the existing index documents (from
     the ``visit_index`` table); without ``target`` a new one is made below the
-    shared checkpoint folder. New rows are conformed to the ``visitSession``
-    mapping and get a document id derived from their message position, so a
-    retried load writes the same ids. ``replace`` keeps only the new rows.
+    shared checkpoint folder. ``replace`` keeps only the new rows. A load that is tried
+    again under the same name ``load`` adds its rows once.
+    """
+    if mode not in ("keep", "replace"):
+        raise ValueError(f"mode must be keep or replace, not {mode!r}")
+    target = target or new_run_dir(spark, "visit_index")
+    docs = _fresh_documents(spark, folder)
+    if mode == "keep":
+        _make_index(spark, folder, target, docs.columns)
+        append_rows(docs, target, load or uuid.uuid4().hex)
+    else:
+        write_version(docs, target)
+    return read_version(spark, target).select(*VISIT_COLUMNS)
+
+
+def parallel_index_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load visits from the topics and from export files into one index at the same time.
+
+    Readers see each load wholly or not at all, whichever ends first. Running the job again on
+    the same ``target`` adds only what a failed load left out.
     """
     target = target or new_run_dir(spark, "visit_index")
     mapping = load_mapping(spark, inputs.table(spark, folder, "index_mappings"), "visitSession")
-    fresh = parsed_visits(inputs.visit_msgs(spark, folder), keep=("topic", "partition", "offset"))
-    docs = _conform(fresh, mapping).select(
-        ix.document_ids().alias("doc_id"), *VISIT_COLUMNS, F.current_timestamp().alias("indexed_at")
-    )
-    if not path_exists(spark, target):
-        load_table(visit_index(spark, folder).select(*docs.columns), target, mode="keep")
-    load_table(docs, target, mode=mode)
-    return spark.read.parquet(target).select(*VISIT_COLUMNS)
+    exported = _conform(export_visits(spark, folder), mapping)
+    loads = {"topics": _fresh_documents(spark, folder), "exports": _documents(exported, F.substring(F.sha2(F.uuid(), 256), 1, 20))}
+    _make_index(spark, folder, target, loads["topics"].columns)
+    with ThreadPoolExecutor(len(loads)) as pool:
+        for done in [pool.submit(append_rows, rows, target, load) for load, rows in loads.items()]:
+            done.result()
+    return read_version(spark, target).select(*VISIT_COLUMNS)
 
 
 def index_coverage(spark: SparkSession, folder: str) -> DataFrame:

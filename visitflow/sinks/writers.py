@@ -52,25 +52,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    """Finished versions of a table, oldest first."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{table}/version-*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(int(found.getPath().getParent().getName().removeprefix("version-")) for found in fs.globStatus(pattern) or [])
-
-
-def write_version(df: DataFrame, table: str) -> None:
-    """Write ``df`` as the next version of ``table``. Readers see the one before until it is finished."""
-    last = (_versions(df.sparkSession, table) or [-1])[-1]
-    df.write.mode("overwrite").parquet(f"{table}/version-{last + 1}")
-
-
-def read_version(spark: SparkSession, table: str) -> DataFrame:
-    """The newest finished version of a table."""
-    return spark.read.parquet(f"{table}/version-{_versions(spark, table)[-1]}")
-
-
 def append_missing(
     rows: DataFrame,
     target: str,
