@@ -11,20 +11,14 @@ from pyspark.sql.utils import StreamingQueryException
 
 from visitflow.operators.visits import visit_records
 from visitflow.schemas import BROKER_RECORD, VISIT_COLUMNS
+from visitflow.sinks.versions import newest_version, read_version
 from visitflow.sinks.writers import read_batches
 from visitflow.sources.broker import read_topic_stream
 from visitflow.streaming.common import RunOptions, StreamTargets
 from visitflow.streaming.feeds import report_from_batches, start_envelope_ingest, start_offset_report
 from visitflow.streaming.ingest import start_visit_ingest
-from visitflow.streaming.upserts import (
-    compact_changes,
-    first_visits,
-    latest_visits,
-    merged_index,
-    read_latest_version,
-    start_visit_changes,
-    visitor_sessions,
-)
+from visitflow.streaming.sessions import start_visitor_sessions, visitor_sessions
+from visitflow.streaming.upserts import load_documents, merged_index, site_totals, start_visit_table, visit_copies
 from visitflow.streaming.windows import start_visit_counts
 
 DRAIN = RunOptions(available_now=True)
@@ -104,10 +98,11 @@ def test_dedup_keeps_the_earliest_copy_and_totals_follow_the_latest(spark, scrat
     targets = StreamTargets(f"{scratch}/out", f"{scratch}/cp")
     stream = read_topic_stream(spark, ["visit-log", "visit-log-backfill"], source_format="parquet", path=landing,
                                options={"maxFilesPerTrigger": "1"})
-    start_visit_changes(stream, targets, totals=f"{scratch}/totals", options=DRAIN).awaitTermination()
-    kept = {r.visitId: r.nbUrl for r in first_visits(spark, targets.output).collect()}
-    assert kept == {"v1": 1, "v2": 1, "v3": 1}
-    totals = [(r.idSite, r.visits, r.actions) for r in read_latest_version(spark, f"{scratch}/totals").collect()]
+    start_visit_table(stream, targets, earliest=True, options=DRAIN).awaitTermination()
+    assert sorted((r.visitId, r.nbUrl) for r in read_version(spark, targets.output).collect()) == [("v1", 1), ("v2", 1), ("v3", 1)]
+    latest = StreamTargets(f"{scratch}/latest", f"{scratch}/cp2")
+    start_visit_table(stream, latest, totals=f"{scratch}/totals", options=DRAIN).awaitTermination()
+    totals = [(r.idSite, r.visits, r.actions) for r in site_totals(spark, f"{scratch}/totals").collect()]
     assert totals == [(-1, 3, 4)]
 
 
@@ -170,12 +165,28 @@ def test_index_upsert_keeps_newest_copy_across_batches(spark, scratch):
         "doc_id string, visitId string, serverDate string, serverHour int, localHour int, countryCode string, "
         "device string, duration int, nbUrl int, urls array<string>, indexed_at timestamp",
     )
-    targets = StreamTargets(f"{scratch}/changes", f"{scratch}/cp")
-    stream = read_topic_stream(spark, ["visit-log", "visit-log-backfill"], source_format="parquet", path=landing,
-                               options={"maxFilesPerTrigger": "1"})
-    start_visit_changes(stream, targets, options=DRAIN).awaitTermination()
-    merged = {r.visitId: (r.device, r.source) for r in merged_index(spark, index, targets.output).collect()}
-    assert merged == {"v1": ("Tablet", "new"), "v2": ("Desktop", "new"), "v3": ("TV", "kept")}
+    targets = StreamTargets(f"{scratch}/index", f"{scratch}/cp")
+    load_documents(index, targets.output)
+    after = []
+
+    def look(batch_id: int) -> None:
+        after.append({r.visitId: (r.device, r.source) for r in merged_index(spark, targets.output).collect()})
+        if len(after) == 1:
+            raise RuntimeError("planned stop after the merge of the first batch")
+
+    def run() -> None:
+        stream = read_topic_stream(spark, ["visit-log", "visit-log-backfill"], source_format="parquet", path=landing,
+                                   options={"maxFilesPerTrigger": "1"})
+        start_visit_table(stream, targets, options=RunOptions(available_now=True, after_write=look)).awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    version = newest_version(spark, targets.output).number
+    run()
+    first = {"v1": ("Tablet", "new"), "v3": ("TV", "kept")}
+    assert after == [first, first, {**first, "v2": ("Desktop", "new")}]
+    # The repeated batch made no version of its own.
+    assert newest_version(spark, targets.output).number == version + 1
 
 
 def visit_at(vid: str, visitor: str, start: int, site: int = 1) -> str:
@@ -198,11 +209,46 @@ def test_visits_settle_on_the_same_copies_in_any_order(spark, scratch):
         run = f"{scratch}/{name}"
         landing = land(spark, f"{run}/landing", order)
         stream = read_topic_stream(spark, ["visit-log"], source_format="parquet", path=landing, options={"maxFilesPerTrigger": "1"})
-        start_visit_changes(stream, StreamTargets(f"{run}/log", f"{run}/cp"), totals=f"{run}/totals", options=DRAIN).awaitTermination()
-        compact_changes(spark, f"{run}/log", f"{run}/short", upto_batch=2)
-        for log in (f"{run}/log", f"{run}/short"):
-            assert sorted((r.visitId, r.visitorId) for r in first_visits(spark, log).collect()) == [("a", "first"), ("b", "x"), ("c", "y")]
-            # Starts 1,800 seconds apart share a session; 1,801 seconds apart they don't.
-            sessions = visitor_sessions(latest_visits(spark, log)).orderBy("sessionStart").collect()
-            assert [(r.visitorId, r.visits, (r.sessionEnd - r.sessionStart).seconds) for r in sessions] == [("x", 2, 1800), ("x", 1, 0)]
-        assert sorted(tuple(r) for r in read_latest_version(spark, f"{run}/totals").collect()) == [(1, 2, 2), (2, 1, 1)]
+        targets = StreamTargets(f"{run}/first", f"{run}/cp1")
+        start_visit_table(stream, targets, earliest=True, options=DRAIN).awaitTermination()
+        assert sorted((r.visitId, r.visitorId) for r in read_version(spark, targets.output).collect()) == [("a", "first"), ("b", "x"), ("c", "y")]
+        targets = StreamTargets(f"{run}/last", f"{run}/cp2")
+        start_visit_table(stream, targets, totals=f"{run}/totals", options=DRAIN).awaitTermination()
+        # Starts 1,800 seconds apart share a session; 1,801 seconds apart they don't.
+        sessions = visitor_sessions(read_version(spark, targets.output)).orderBy("sessionStart").collect()
+        assert [(r.visitorId, r.visits, (r.sessionEnd - r.sessionStart).seconds) for r in sessions] == [("x", 2, 1800), ("x", 1, 0)]
+        assert sorted(tuple(r) for r in site_totals(spark, f"{run}/totals").collect()) == [(1, 2, 2), (2, 1, 1)]
+
+
+def test_sessions_are_emitted_once_closed(spark, scratch):
+    # Made-up visits; "b" is corrected by a later copy, "e" has no visitor, and "z" moves the clock far ahead.
+    day, start = dt.timedelta(days=1), int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
+    drops = [
+        [("a", visit_at("a", "x", start), "visit-log", 0, 1, T0), ("b", visit_at("b", "y", start + 60), "visit-log", 0, 2, T0)],
+        [("c", visit_at("c", "x", start + 1800), "visit-log", 0, 3, T0), ("b", visit_at("b", "x", start + 3601), "visit-log", 0, 4, T0 + day)],
+        [("e", visit_at("e", "", start), "visit-log", 0, 5, T0), ("d", visit_at("d", "x", start + 4 * 86400), "visit-log", 0, 6, T0 + 4 * day)],
+        [("f", "<row><idVisit>f</idVisit><visitorId>x</visitorId></row>", "visit-log", 0, 7, T0 + 4 * day)],
+        [("z", visit_at("z", "z", start + 90 * 86400), "visit-log", 0, 8, T0 + 90 * day)],
+    ]
+    landing = land(spark, f"{scratch}/landing", drops)
+    targets, emitted, stops = StreamTargets(f"{scratch}/out", f"{scratch}/cp"), {}, []
+
+    def look(batch_id: int) -> None:
+        emitted[batch_id] = read_version(spark, targets.output).count()
+        if emitted[batch_id] and not stops:
+            stops.append(batch_id)
+            raise RuntimeError("planned stop after the first sessions were written")
+
+    def run() -> None:
+        stream = read_topic_stream(spark, ["visit-log"], source_format="parquet", path=landing, options={"maxFilesPerTrigger": "1"})
+        options = RunOptions(available_now=True, after_write=look, shuffle_partitions=2)
+        start_visitor_sessions(stream, targets, lateness="3 days", options=options).awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    got = sorted((r.visitorId, int((r.sessionStart - T0).total_seconds()), r.visits) for r in read_version(spark, targets.output).collect())
+    assert got == [("x", 0, 2), ("x", 3601, 1), ("x", 4 * 86400, 1)]
+    # The sessions of the first day were there before the last message came.
+    assert emitted[0] == 0 and 2 in emitted.values()
+    assert visit_copies(spark.read.parquet(landing)).where("visitId = 'f'").first().start is None

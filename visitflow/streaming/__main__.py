@@ -20,13 +20,15 @@ from visitflow.sources.broker import read_topic_stream
 from visitflow.streaming.common import RunOptions, StreamTargets
 from visitflow.streaming.feeds import start_envelope_ingest, start_offset_report
 from visitflow.streaming.ingest import start_document_index, start_topic_archive, start_visit_ingest
-from visitflow.streaming.upserts import start_visit_changes
+from visitflow.streaming.sessions import start_visitor_sessions
+from visitflow.streaming.upserts import start_visit_table
 
 # Jobs by name, and the topics each reads when none are given.
 JOBS = {
     "document_index": (start_document_index, VISIT_TOPICS),
     "visit_ingest": (start_visit_ingest, VISIT_TOPICS),
-    "visit_changes": (start_visit_changes, VISIT_TOPICS),
+    "visit_table": (start_visit_table, VISIT_TOPICS),
+    "visitor_sessions": (start_visitor_sessions, VISIT_TOPICS),
     "envelope_ingest": (start_envelope_ingest, (LINES_TOPIC,)),
     "offset_report": (start_offset_report, (*VISIT_TOPICS, LINES_TOPIC)),
     "topic_archive": (start_topic_archive, (*VISIT_TOPICS, LINES_TOPIC)),

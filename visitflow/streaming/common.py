@@ -52,11 +52,12 @@ def run_batches(
     options: RunOptions,
     name: str | None = None,
     output_mode: str = "append",
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` with a ``foreachBatch`` writer and a checkpoint.
 
     ``options.after_write`` runs after a batch's outputs are written and
-    before its progress is committed.
+    before its progress is committed. ``settings`` are session settings that hold for this query only.
     """
 
     def wrapped(batch: DataFrame, batch_id: int) -> None:
@@ -67,13 +68,16 @@ def run_batches(
     writer = stream.writeStream.foreachBatch(wrapped).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
-    if options.shuffle_partitions is None:
-        return options.apply(writer).start()
+    settings = dict(settings or {})
+    if options.shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(options.shuffle_partitions)
     # The query clones the session's settings when it starts.
     conf = stream.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(options.shuffle_partitions))
+    previous = {name: conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        conf.set(name, value)
     try:
         return options.apply(writer).start()
     finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            conf.unset(name) if value is None else conf.set(name, value)

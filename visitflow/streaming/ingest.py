@@ -10,6 +10,8 @@ restart from the same checkpoint writes every message exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +25,8 @@ from visitflow.sources.broker import POSITION, utf8
 from visitflow.streaming.common import RunOptions, StreamTargets, run_batches
 
 
+BatchWriter = Callable[[DataFrame, str, int, str], None]
+
 # Spark's own file sinks. They add rows but can't replace a document by its id.
 FILE_FORMATS = ("parquet", "orc", "json", "avro")
 
@@ -34,7 +38,9 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, targets: StreamTargets, mapping: IndexMapping | None) -> None:
+def ingest_batch(
+    batch: DataFrame, batch_id: int, targets: StreamTargets, mapping: IndexMapping | None, write: BatchWriter = write_batch
+) -> None:
     """Parse one micro-batch and write visits and quarantined messages."""
     writer = writer_id(targets.checkpoint)
     parsed = parse_raw(batch).persist()
@@ -42,7 +48,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, targets: StreamTargets, mappin
         visits = visits_of_parsed(parsed)
         if mapping is not None:
             visits = conform_to_mapping(visits, mapping)
-        write_batch(visits, targets.output, batch_id, writer)
+        write(visits, targets.output, batch_id, writer)
         if targets.quarantine:
             write_batch(rejected_messages(parsed), targets.quarantine, batch_id, writer)
     finally:
@@ -118,11 +124,16 @@ def start_visit_ingest(
     targets: StreamTargets,
     mapping: IndexMapping | None = None,
     options: RunOptions = RunOptions(),
+    write: BatchWriter = write_batch,
 ) -> StreamingQuery:
-    """Start the ingest stream over broker records of the visit topics."""
+    """Start the ingest stream over broker records of the visit topics.
+
+    With :func:`visitflow.sinks.versions.append_batch` as ``write``, the index is a versioned table,
+    which can be compacted while the stream goes on.
+    """
     return run_batches(
         messages,
-        lambda batch, batch_id: ingest_batch(batch, batch_id, targets, mapping),
+        lambda batch, batch_id: ingest_batch(batch, batch_id, targets, mapping, write),
         targets.checkpoint,
         options,
         name=f"visit_ingest_{writer_id(targets.checkpoint)}",
