@@ -14,9 +14,10 @@ from visitflow.schemas import BROKER_RECORD, VISIT_COLUMNS
 from visitflow.sinks.versions import newest_version, read_version
 from visitflow.sinks.writers import read_batches
 from visitflow.sources.broker import read_topic_stream
-from visitflow.streaming.common import RunOptions, StreamTargets
-from visitflow.streaming.feeds import report_from_batches, start_envelope_ingest, start_offset_report
+from visitflow.streaming.common import RunOptions, StreamTargets, ingest_counts, run_batches
+from visitflow.streaming.feeds import ranges_per_batch, report_from_batches, start_envelope_ingest, start_offset_report
 from visitflow.streaming.ingest import start_visit_ingest
+from visitflow.streaming.progress import OffsetListener
 from visitflow.streaming.sessions import start_visitor_sessions, visitor_sessions
 from visitflow.streaming.upserts import load_documents, merged_index, site_totals, start_visit_table, visit_copies
 from visitflow.streaming.windows import start_visit_counts
@@ -128,6 +129,71 @@ def test_offsets_and_windows(spark, scratch):
     ]
 
 
+def test_a_copy_in_a_later_batch_counts_once(spark, scratch):
+    # Made-up messages: offset 2 and offset 40,000 arrive in both batches, each batch also has a new one.
+    row = lambda offset, minutes=0: ("v", visit_xml("v"), "visit-log", 0, offset, T0 + dt.timedelta(minutes=minutes))
+    landing = land(spark, f"{scratch}/landing", [[row(1), row(2), row(40_000)], [row(2), row(40_000), row(32_768)]])
+    stream = read_topic_stream(spark, ["visit-log"], source_format="parquet", path=landing, options={"maxFilesPerTrigger": "1"})
+    targets = StreamTargets(f"{scratch}/ranges", f"{scratch}/cp")
+    start_offset_report(stream, targets, DRAIN, console=False).awaitTermination()
+    batches = read_batches(spark, targets.output)
+    assert_same_rows(report_from_batches(batches), [("visit-log", 0, 1, 40_001, 4)])
+    assert_same_rows(ranges_per_batch(batches), [(0, "visit-log", 0, 1, 40_001, 3), (1, "visit-log", 0, 2, 40_001, 3)])
+
+
+def test_source_offsets_show_partitions_without_new_messages(spark, scratch):
+    # Made-up offsets as a Kafka source reports them; partition 2 appears during the second batch.
+    listener = OffsetListener(spark, "report", scratch)
+    first = ('{"visit-log":{"0":5,"1":7}}', '{"visit-log":{"0":9,"1":7}}')
+    second = ('{"visit-log":{"0":9,"1":7}}', '{"visit-log":{"0":9,"1":8,"2":3}}')
+    for batch_id, offsets in ((0, first), (1, second), (1, second)):
+        listener.record("query", batch_id, [offsets, (None, None), (None, '{"logOffset":2}')])
+    ranges = sorted((r.batchId, r.partition, r.fromOffset, r.untilOffset) for r in read_version(spark, scratch).collect())
+    assert ranges == [(0, 0, 5, 9), (0, 1, 7, 7), (1, 0, 9, 9), (1, 1, 7, 8), (1, 2, 0, 3)]
+
+
+def test_listener_hears_of_every_batch(spark, scratch):
+    landing = land(spark, f"{scratch}/landing", drops_of_visits())
+    heard = []
+
+    class Heard(OffsetListener):
+        def record(self, query, batch_id, sources):
+            heard.append((batch_id, len(sources)))
+
+    listener = Heard(spark, "heard", scratch)
+    spark.streams.addListener(listener)
+    try:
+        stream = read_topic_stream(spark, ["visit-log"], source_format="parquet", path=landing, options={"maxFilesPerTrigger": "1"})
+        run_batches(stream, lambda batch, _: batch.count(), f"{scratch}/cp", DRAIN, name="heard").awaitTermination()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    finally:
+        spark.streams.removeListener(listener)
+    assert {(0, 1), (1, 1)} <= set(heard)
+
+
+def test_counts_equal_the_outputs(spark, scratch):
+    landing = land(spark, f"{scratch}/landing", drops_of_visits())
+    targets = StreamTargets(f"{scratch}/out", f"{scratch}/cp", f"{scratch}/q", f"{scratch}/counts")
+
+    def stop_once(batch_id: int, stops: list = []) -> None:
+        if not stops:
+            stops.append(batch_id)
+            raise RuntimeError("planned stop after the counts of the first batch")
+
+    def run() -> None:
+        stream = read_topic_stream(spark, ["visit-log", "visit-log-backfill"], source_format="parquet", path=landing,
+                                   options={"maxFilesPerTrigger": "1"})
+        start_visit_ingest(stream, targets, options=RunOptions(available_now=True, after_write=stop_once)).awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    counts = ingest_counts(read_batches(spark, targets.counts))
+    assert_same_rows(counts, [("visit-log", 6, 4, 1, 1), ("visit-log-backfill", 1, 1, 0, 0)])
+    assert sum(r.indexed for r in counts.collect()) == read_batches(spark, targets.output).count()
+    assert sum(r.nulls + r.malformed for r in counts.collect()) == read_batches(spark, targets.quarantine).count()
+
+
 def test_envelopes_feed_both_outputs(spark, scratch):
     # Made-up log envelopes, two of them invalid.
     rows = [
@@ -142,12 +208,13 @@ def test_envelopes_feed_both_outputs(spark, scratch):
         (None, "{'payload':'a'}", "connect-lines", 0, 9, T0),
     ]
     landing = land(spark, f"{scratch}/landing", [rows])
-    targets = StreamTargets(f"{scratch}/docs", f"{scratch}/cp", f"{scratch}/q")
+    targets = StreamTargets(f"{scratch}/docs", f"{scratch}/cp", f"{scratch}/q", f"{scratch}/counts")
     stream = read_topic_stream(spark, ["connect-lines"], source_format="parquet", path=landing)
     start_envelope_ingest(stream, targets, DRAIN, console=False).awaitTermination()
     docs = sorted((r.input is None, r.input) for r in read_batches(spark, targets.output).collect())
     assert docs == [(False, "2026/03/02 03:09:33 INFO a x"), (False, "42"), (False, 'a"b'), (True, None)]
     assert sorted(r.offset for r in read_batches(spark, targets.quarantine).collect()) == [5, 6, 7, 8, 9]
+    assert_same_rows(ingest_counts(read_batches(spark, targets.counts)), [("connect-lines", 9, 4, 0, 5)])
 
 
 def test_index_upsert_keeps_newest_copy_across_batches(spark, scratch):

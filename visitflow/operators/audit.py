@@ -31,6 +31,59 @@ def offset_ranges(messages: DataFrame) -> DataFrame:
     )
 
 
+def offset_bitmaps(messages: DataFrame) -> DataFrame:
+    """The offsets read, as a bitmap for every 32,768 offsets of a topic partition.
+
+    Bitmaps of several batches can be merged, so that copies of a record count once wherever they turn up.
+    """
+    return messages.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("block")).agg(
+        F.min("offset").alias("fromOffset"),
+        (F.max("offset") + 1).alias("untilOffset"),
+        F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("offsets"),
+    )
+
+
+def ranges_of_bitmaps(bitmaps: DataFrame, *by: str) -> DataFrame:
+    """:func:`offset_ranges` of the messages behind :func:`offset_bitmaps`, for each value of the columns ``by``."""
+    merged = bitmaps.groupBy(*by, "topic", "partition", "block").agg(
+        F.min("fromOffset").alias("fromOffset"), F.max("untilOffset").alias("untilOffset"), F.bitmap_or_agg("offsets").alias("offsets")
+    )
+    return merged.groupBy(*by, "topic", "partition").agg(
+        F.min("fromOffset").alias("fromOffset"),
+        F.max("untilOffset").alias("untilOffset"),
+        F.sum(F.bitmap_count("offsets")).alias("messages"),
+    )
+
+
+def daily_offset_ranges(messages: DataFrame, bucket_bits: int = OFFSET_BUCKET_BITS) -> DataFrame:
+    """What a consumer that runs once a day reads from each partition, also on days without new messages.
+
+    Runs follow the order of offsets: a message belongs to the day of the latest timestamp up to its own offset.
+    Every day from the first to the last of all partitions has a run. ``fromOffset`` is where the run before
+    ended. Times are compared within offset buckets and across them, so no task has to order a whole partition.
+    """
+    place, day = ["topic", "partition"], F.to_date("_latest")
+    once = messages.groupBy(*place, "offset").agg(F.max("timestamp").alias("timestamp")).withColumn("_bucket", F.shiftright("offset", bucket_bits))
+    earlier = Window.partitionBy(*place).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = once.groupBy(*place, "_bucket").agg(F.max("timestamp").alias("_max")).withColumn("_before", F.max("_max").over(earlier)).drop("_max")
+    so_far = Window.partitionBy(*place, "_bucket").orderBy("offset")
+    latest = F.greatest(F.max("timestamp").over(so_far), F.col("_before"))
+    read = once.join(before, [*place, "_bucket"]).withColumn("_latest", latest).groupBy(*place, day.alias("day")).agg(
+        F.min("offset").alias("_first"), (F.max("offset") + 1).alias("_until"), F.count(F.lit(1)).alias("messages")
+    )
+    # One row per partition and day from here on.
+    span = read.agg(F.sequence(F.min("day"), F.max("day")).alias("_days"))
+    days = read.select(*place).distinct().crossJoin(F.broadcast(span)).select(*place, F.explode("_days").alias("day"))
+    runs = days.join(read, [*place, "day"], "left")
+    by_day = Window.partitionBy(*place).orderBy("day")
+    first = F.min("_first").over(Window.partitionBy(*place))
+    until = F.coalesce(F.max("_until").over(by_day), first)
+    ended = F.coalesce(F.max("_until").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), first)
+    return runs.select(
+        "day", *place, ended.alias("fromOffset"), until.alias("untilOffset"), F.coalesce("messages", F.lit(0)).alias("messages")
+    )
+
+
 def offset_gaps(messages: DataFrame, bucket_bits: int = OFFSET_BUCKET_BITS) -> DataFrame:
     """Holes in each partition's offset sequence: ``[gapStart, gapEnd)``.
 

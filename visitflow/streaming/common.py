@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BatchHook = Callable[[int], None]
@@ -13,7 +14,7 @@ BatchHook = Callable[[int], None]
 
 @dataclass(frozen=True)
 class StreamTargets:
-    """Where a streaming job writes: its output, quarantine and checkpoint.
+    """Where a streaming job writes: its output, checkpoint, quarantine and counts of messages.
 
     One checkpoint belongs to one output: replacing the output means starting
     a new checkpoint, or rows already consumed would be lost.
@@ -22,6 +23,7 @@ class StreamTargets:
     output: str
     checkpoint: str
     quarantine: str | None = None
+    counts: str | None = None
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,31 @@ class RunOptions:
         return writer.trigger(processingTime=self.interval)
 
 
+def count_messages(parsed: DataFrame, status: Column, topics: Sequence[str]) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Count the messages of each topic by ``status`` (``ok``, ``null`` or ``malformed``) while they are written.
+
+    Returns the messages to write, and a function that gives the counts once the first output is written:
+    ``topic, read, indexed, nulls, malformed``. The messages aren't read another time for it.
+    """
+    seen = Observation()
+    names = {"read": F.lit(True), "indexed": status == "ok", "nulls": status == "null", "malformed": status == "malformed"}
+    counts = [F.count_if((F.col("topic") == topic) & held).alias(f"{i}_{name}") for i, topic in enumerate(topics) for name, held in names.items()]
+    observed = parsed.observe(seen, *counts)
+
+    def counted() -> DataFrame:
+        found = seen.get
+        rows = [(topic, *(found[f"{i}_{name}"] for name in names)) for i, topic in enumerate(topics)]
+        return parsed.sparkSession.createDataFrame(rows, "topic string, read long, indexed long, nulls long, malformed long")
+
+    return observed, counted
+
+
+def ingest_counts(batches: DataFrame) -> DataFrame:
+    """Messages read, indexed and rejected over all batches, per topic that had any."""
+    names = ("read", "indexed", "nulls", "malformed")
+    return batches.groupBy("topic").agg(*[F.sum(n).alias(n) for n in names]).where(F.col("read") > 0)
+
+
 def run_batches(
     stream: DataFrame,
     each_batch: Callable[[DataFrame, int], None],

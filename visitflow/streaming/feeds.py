@@ -8,33 +8,42 @@ is read and computed once. Outputs are replaced per batch id.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from visitflow.operators.audit import offset_ranges
+from visitflow.operators.audit import offset_bitmaps, ranges_of_bitmaps
 from visitflow.operators.envelopes import parse_envelopes
+from visitflow.schemas import LINES_TOPIC
 from visitflow.session import shared_dir
 from visitflow.sinks.writers import print_rows, read_batches, write_batch, writer_id
 from visitflow.sources.broker import POSITION, utf8
-from visitflow.streaming.common import RunOptions, StreamTargets, run_batches
+from visitflow.streaming.common import RunOptions, StreamTargets, count_messages, run_batches
 
 # Largest start-position table (rows = topic partitions) sent to every task.
 MAX_BROADCAST_ROWS = 100_000
 
 
 def start_envelope_ingest(
-    messages: DataFrame, targets: StreamTargets, options: RunOptions = RunOptions(), console: bool = True
+    messages: DataFrame,
+    targets: StreamTargets,
+    options: RunOptions = RunOptions(),
+    console: bool = True,
+    topics: Sequence[str] = (LINES_TOPIC,),
 ) -> StreamingQuery:
     """Unwrap JSON envelopes into ``input`` documents: index target and console.
 
-    Invalid envelopes go to the quarantine target with their position.
+    Invalid envelopes go to the quarantine target with their position. Messages of ``topics``
+    are counted in ``targets.counts``.
     """
     writer = writer_id(targets.checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_envelopes(batch).persist()
+        status = F.when(F.col("value").isNull(), "null").when(F.col("_ok"), "ok").otherwise("malformed")
+        counted, counts = count_messages(parse_envelopes(batch), status, topics)
+        parsed = counted.persist()
         try:
             documents = parsed.where("_ok").select(F.col("_env.value.payload").alias("input"))
             write_batch(documents, targets.output, batch_id, writer)
@@ -43,6 +52,8 @@ def start_envelope_ingest(
             if targets.quarantine:
                 bad = parsed.where(~F.col("_ok")).select(*POSITION, F.col("_text").alias("value"))
                 write_batch(bad, targets.quarantine, batch_id, writer)
+            if targets.counts:
+                write_batch(counts(), targets.counts, batch_id, writer)
         finally:
             parsed.unpersist()
 
@@ -52,18 +63,17 @@ def start_envelope_ingest(
 def start_offset_report(
     messages: DataFrame, targets: StreamTargets, options: RunOptions = RunOptions(), console: bool = True
 ) -> StreamingQuery:
-    """Per batch: the offset range read on each topic partition, and the messages printed.
+    """Note the offsets read from each topic partition, and print the messages.
 
-    The output holds one row per batch, topic and partition:
-    ``fromOffset``, ``untilOffset`` (exclusive) and ``messages``. Stored
-    copies of a record (same position) count once within a batch.
+    The output holds bitmaps of offsets. :func:`report_from_batches` and :func:`ranges_per_batch` turn them
+    into ranges; stored copies of a record (same position) count once, also if they arrive in different batches.
     """
     writer = writer_id(targets.checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         once = batch.dropDuplicates(list(POSITION)).persist()
         try:
-            write_batch(offset_ranges(once).withColumn("batchId", F.lit(batch_id).cast("long")), targets.output, batch_id, writer)
+            write_batch(offset_bitmaps(once).withColumn("batchId", F.lit(batch_id).cast("long")), targets.output, batch_id, writer)
             if console:
                 print_rows(once.select(*POSITION, utf8("key").alias("key"), utf8("value").alias("value")))
         finally:
@@ -73,12 +83,13 @@ def start_offset_report(
 
 
 def report_from_batches(batches: DataFrame) -> DataFrame:
-    """Whole-stream ranges from per-batch ranges (a record is read in one batch)."""
-    return batches.groupBy("topic", "partition").agg(
-        F.min("fromOffset").alias("fromOffset"),
-        F.max("untilOffset").alias("untilOffset"),
-        F.sum("messages").cast("long").alias("messages"),
-    )
+    """The offsets read from each topic partition over all batches: first, one past the last, and how many."""
+    return ranges_of_bitmaps(batches)
+
+
+def ranges_per_batch(batches: DataFrame) -> DataFrame:
+    """:func:`report_from_batches` for each batch of its own."""
+    return ranges_of_bitmaps(batches, "batchId")
 
 
 def recorded_positions(spark: SparkSession, positions: str) -> DataFrame:

@@ -10,7 +10,7 @@ restart from the same checkpoint writes every message exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from visitflow.operators.mapping import IndexMapping, conform_to_mapping
 from visitflow.operators.visits import STATUS, parse_raw, visits_of_parsed
-from visitflow.schemas import ARCHIVED_MESSAGE, VISIT_COLUMNS
+from visitflow.schemas import ARCHIVED_MESSAGE, VISIT_COLUMNS, VISIT_TOPICS
 from visitflow.session import use_utc
 from visitflow.sinks.writers import append_missing, write_batch, writer_id
 from visitflow.sources.broker import POSITION, utf8
-from visitflow.streaming.common import RunOptions, StreamTargets, run_batches
+from visitflow.streaming.common import RunOptions, StreamTargets, count_messages, run_batches
 
 
 BatchWriter = Callable[[DataFrame, str, int, str], None]
@@ -39,11 +39,17 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_batch(
-    batch: DataFrame, batch_id: int, targets: StreamTargets, mapping: IndexMapping | None, write: BatchWriter = write_batch
+    batch: DataFrame,
+    batch_id: int,
+    targets: StreamTargets,
+    mapping: IndexMapping | None,
+    write: BatchWriter = write_batch,
+    topics: Sequence[str] = VISIT_TOPICS,
 ) -> None:
-    """Parse one micro-batch and write visits and quarantined messages."""
+    """Parse one micro-batch and write visits, quarantined messages and counts."""
     writer = writer_id(targets.checkpoint)
-    parsed = parse_raw(batch).persist()
+    counted, counts = count_messages(parse_raw(batch), F.col(STATUS), topics)
+    parsed = counted.persist()
     try:
         visits = visits_of_parsed(parsed)
         if mapping is not None:
@@ -51,6 +57,8 @@ def ingest_batch(
         write(visits, targets.output, batch_id, writer)
         if targets.quarantine:
             write_batch(rejected_messages(parsed), targets.quarantine, batch_id, writer)
+        if targets.counts:
+            write_batch(counts(), targets.counts, batch_id, writer)
     finally:
         parsed.unpersist()
 
@@ -125,15 +133,18 @@ def start_visit_ingest(
     mapping: IndexMapping | None = None,
     options: RunOptions = RunOptions(),
     write: BatchWriter = write_batch,
+    topics: Sequence[str] = VISIT_TOPICS,
 ) -> StreamingQuery:
     """Start the ingest stream over broker records of the visit topics.
 
+    Messages of ``topics`` are counted in ``targets.counts``: how many were read, indexed and rejected.
+
     With :func:`visitflow.sinks.versions.append_batch` as ``write``, the index is a versioned table,
     which can be compacted while the stream goes on.
     """
     return run_batches(
         messages,
-        lambda batch, batch_id: ingest_batch(batch, batch_id, targets, mapping, write),
+        lambda batch, batch_id: ingest_batch(batch, batch_id, targets, mapping, write, topics),
         targets.checkpoint,
         options,
         name=f"visit_ingest_{writer_id(targets.checkpoint)}",
