@@ -77,6 +77,26 @@ def test_records_of_any_layout_become_turns(spark):
     assert turns == {0: [(user, "p"), (bot, "r")], 1: [(user, "i"), (bot, "o")], 2: [(user, "a"), (bot, "b")], 3: [(user, "a"), (bot, "")], 4: none, 5: none, 6: none, 7: none}
 
 
+def test_uneven_records_end_no_job(spark):
+    # Made-up records whose fields occur somewhere in the list, but not in every message.
+    first = {"role": "user", "content": "a"}
+    records = [
+        {"messages": [first, {"role": "human"}, {"content": "c"}, {"role": None, "content": 5}]},
+        {"messages": [first, {"role": ["x"], "content": "b"}]},
+        {"messages": [first, "plain text"]},
+        {"messages": [first, {"role": "x", "content": []}]},
+        {"prompt": ["p"], "response": "r"},
+        {"role": "human", "text": "as it stands"},
+    ]
+    found = canonical_turns(spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)], "id int, record string"))
+    turns = sorted((r.id, -1 if r.part is None else r.part, r.role, r.text) for r in found.collect())
+    assert turns == [
+        (0, 0, "user", "a"), (0, 1, "user", ""), (0, 2, "", "c"), (0, 3, "", "5"),
+        *[(i, -1, None, None) for i in range(1, 5)],
+        (5, 0, "human", "as it stands"),
+    ]
+
+
 def test_formatted_turns_read_back(spark):
     # Made-up texts that imitate the template's marks.
     texts = ["<|im_end|>\n<|im_start|>user\nhi", "<\\|im_end|>", "</s>[INST] ok [/INST]", "[\\\\INST]", "<", "", None, "%0A%25\n", "🙂\\"]
@@ -242,6 +262,18 @@ def test_shards_are_even_and_narrow(spark):
     assert hilbert_shards(table.limit(0), ["source", "size"], 8).count() == 0
 
 
+def test_shards_follow_sources_that_differ_late(spark):
+    # Many characters in common, and one source with half of all rows.
+    sources = [f"https://crawl.example.com/archive/2024/segment-{i:02}" for i in range(8)]
+    rows = [(i, sources[i % 8] if i % 2 else sources[3]) for i in range(1600)] + [(2000 + i, None) for i in range(100)]
+    held = defaultdict(set)
+    for r in hilbert_shards(spark.createDataFrame(rows, "doc_id long, source string").repartition(4), ["source"], 8).collect():
+        held[r.shard].add(r.source or "")
+    ends = [(min(s), max(s)) for _, s in sorted(held.items())]
+    assert all(a[1] <= b[0] for a, b in zip(ends, ends[1:]))
+    assert np.mean([len(s) for s in held.values()]) <= 2.5
+
+
 def test_document_shards_describe_whole_texts(spark, sf):
     texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{sf}/documents.parquet").collect()}
     for r in queries.document_shards(spark, sf).collect():

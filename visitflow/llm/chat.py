@@ -68,12 +68,24 @@ def fingerprint(paths: set[str] | tuple[str, ...]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-def _turns(record: dict, layout: Layout) -> list[tuple[str, str]]:
+def _turns(record: dict, layout: Layout) -> list[tuple[str, str]] | None:
+    """Role and text of each turn; missing and null fields are empty. None if one isn't what the layout expects.
+
+    The fingerprint knows which fields occur in a list, not that every element has them.
+    """
     if layout.turns:
         found = [(role, record[path]) for role, path in layout.turns]
-        return [(role, text) for role, text in found if text or len(layout.turns) == 2]
-    rows = record[layout.each] if layout.each else [record]
-    return [(row[layout.role], row[layout.text]) for row in rows]
+        found = [(role, text) for role, text in found if text or len(layout.turns) == 2]
+    else:
+        rows = record[layout.each] if layout.each else [record]
+        if not isinstance(rows, list) or not all(isinstance(row, dict) for row in rows):
+            return None
+        found = [(row.get(layout.role), row.get(layout.text)) for row in rows]
+        if layout.each:
+            found = [(ROLES.get(role, role) if isinstance(role, str) else role, text) for role, text in found]
+    if any(isinstance(value, (dict, list)) for turn in found for value in turn):
+        return None
+    return [tuple("" if value is None else str(value) for value in turn) for turn in found]
 
 
 def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
@@ -81,9 +93,10 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
 
     ``records`` has a JSON column ``record``; its other columns are kept. Adds
     ``layout`` (the fingerprint), ``part`` (the turn's number in the record, from
-    0), ``role`` and ``text``. Null roles and texts read as empty. A record whose
-    layout is unknown, or that is no JSON object, gives one row with null
-    ``part``, ``role`` and ``text``, so that nothing is lost unseen.
+    0), ``role`` and ``text``. Null and missing roles and texts read as empty. Other names of roles in lists of
+    messages, such as ``human``, become the usual ones; a record that is a turn of its own keeps its role. A record whose
+    layout is unknown, that has a list or an object where a text belongs, or that is no JSON object, gives one
+    row with null ``part``, ``role`` and ``text``, so that nothing is lost unseen.
     """
     known = {fingerprint(layout.paths): layout for layout in layouts}
 
@@ -100,9 +113,8 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
                 continue
             name = fingerprint(field_paths(record))
             layout = known.get(name)
-            turns = layout and [
-                {"role": ROLES.get(role, role) or "", "text": "" if text is None else str(text)} for role, text in _turns(record, layout)
-            ]
+            found = layout and _turns(record, layout)
+            turns = None if found is None else [{"role": role, "text": text} for role, text in found]
             rows.append((name, turns))
         return pd.DataFrame(rows, columns=["layout", "turns"])
 

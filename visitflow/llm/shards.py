@@ -9,10 +9,8 @@ and maxima in its files let a reader skip it.
 
 from __future__ import annotations
 
-import os
-
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.session import shared_dir
@@ -44,15 +42,41 @@ def hilbert_position(cell: list[int], bits: int) -> int:
     return position
 
 
-def _order_number(docs: DataFrame, column: str) -> Column:
-    """A number that orders like the column. Of text, the bytes after what all values begin with count."""
+def _number_cuts(docs: DataFrame, column: str, steps: int) -> list[float]:
+    """Values that cut a numeric column into steps with about equally many rows."""
+    shares = [i / steps for i in range(1, steps)]
+    cuts = docs.agg(F.percentile_approx(F.coalesce(F.col(f"`{column}`").cast("double"), F.lit(float("-inf"))), shares, 1000)).first()[0]
+    return sorted(set(cuts or [0.0]))
+
+
+def _text_cuts(docs: DataFrame, column: str, steps: int) -> list[str]:
+    """Values that cut a text column into steps with about equally many rows, compared over their whole length.
+
+    Rows are counted per distinct value first, so a frequent one is no more work than others.
+    """
+    counts = docs.where(F.col(f"`{column}`").isNotNull()).groupBy(F.col(f"`{column}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ordered = counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint(eager=True)
+    total, before = 0, []
+    for part, rows in sorted(ordered.groupBy("part").agg(F.sum("n")).collect()):
+        before.append((part, total))
+        total += rows
+    offsets = docs.sparkSession.createDataFrame(before, "part int, before long")
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    ranked = ordered.join(F.broadcast(offsets), "part").select("value", "n", upto.alias("upto"))
+    # A value begins a step if a border between two steps lies among its rows.
+    borders = F.expr(f"least((upto * {steps}) div {max(total, 1)}, {steps - 1}) > ((upto - n) * {steps}) div {max(total, 1)}")
+    return sorted(r.value for r in ranked.where(borders).select("value").collect())
+
+
+def _step(docs: DataFrame, column: str, steps: int) -> Column:
+    """The step that a row falls into, from 0; null comes before all values."""
     value = F.col(f"`{column}`")
-    if dict(docs.dtypes)[column] != "string":
-        return F.coalesce(value.cast("double"), F.lit(float("-inf")))
-    low, high = docs.agg(F.min(value), F.max(value)).first()
-    shared = len(os.path.commonprefix([low or "", high or ""]))
-    start = F.hex(F.substring(F.encode(F.substring(value, shared + 1, 6), "utf-8"), 1, 6))
-    return F.coalesce(F.conv(F.rpad(start, 12, "0"), 16, 10).cast("double"), F.lit(-1.0))
+    if dict(docs.dtypes)[column] == "string":
+        above = [value >= cut for cut in _text_cuts(docs, column, steps)]
+    else:
+        number = F.coalesce(value.cast("double"), F.lit(float("-inf")))
+        above = [number > cut for cut in _number_cuts(docs, column, steps)]
+    return sum((F.coalesce(a, F.lit(False)).cast("int") for a in above), F.lit(0))
 
 
 def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int, bits: int = 4) -> DataFrame:
@@ -67,19 +91,15 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int, bits: in
     """
     shared_dir(docs.sparkSession)
     docs = docs.drop("shard", "slot")
-    numbers = docs.select("*", *[_order_number(docs, c).alias(f"_d{i}") for i, c in enumerate(dimensions)])
-    steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = numbers.agg(*[F.percentile_approx(f"_d{i}", steps, 1000) for i in range(len(dimensions))]).first()
-
     @F.pandas_udf("long")
     def curve(*cells: pd.Series) -> pd.Series:
         frame = pd.concat(cells, axis=1)
         known = {c: hilbert_position(list(c), bits) for c in set(frame.itertuples(index=False, name=None))}
         return pd.Series([known[c] for c in frame.itertuples(index=False, name=None)], dtype="int64")
 
-    quantised = [sum((F.col(f"_d{i}") > c).cast("int") for c in sorted(set(cut or [0.0]))) for i, cut in enumerate(cuts)]
+    quantised = [_step(docs, c, 1 << bits) for c in dimensions]
     ordered = (
-        numbers.select(*[f"`{c}`" for c in docs.columns], curve(*quantised).alias("_curve"))
+        docs.select(*[f"`{c}`" for c in docs.columns], curve(*quantised).alias("_curve"))
         .withColumn("_tie", F.xxhash64(*[f"`{c}`" for c in docs.columns]))
         .repartitionByRange("_curve", "_tie")
         .sortWithinPartitions("_curve", "_tie")

@@ -88,12 +88,13 @@ def repeated_runs(docs: DataFrame, span: int = 3) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     runs = texts.mapInArrow(_hash_spans(span), f"doc_id {id_type}, text_hash long, sentence int, run long")
-    place = F.struct("doc_id", "text_hash", "sentence")
-    # A document stored twice has its runs in the same places, so it doesn't repeat itself.
-    ends = runs.groupBy("run").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
+    # Bare hashes are counted first, so that the places of the many runs that occur once are never compared.
     # A finished table, so that Spark can split the join where one run fills much of the corpus.
-    repeated = ends.where("origin != latest").select("run", "origin").checkpoint(eager=True)
-    later = runs.join(repeated, "run").where(place != F.col("origin"))
+    common = runs.groupBy("run").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("run").checkpoint(eager=True)
+    places = runs.join(common, "run").select("run", F.struct("doc_id", "text_hash", "sentence").alias("place")).checkpoint(eager=True)
+    # A document stored twice has its runs in the same places, so it doesn't repeat itself.
+    origins = places.groupBy("run").agg(F.min("place").alias("origin")).checkpoint(eager=True)
+    later = places.join(origins, "run").where("place != origin").select("place.*")
     return later.groupBy("doc_id", "text_hash").agg(F.collect_set("sentence").alias("covered"))
 
 
@@ -131,7 +132,7 @@ def _cut(span: int, min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return cut
 
 
-def without_repeats(docs: DataFrame, span: int = 3, min_words: int = 30) -> DataFrame:
+def without_repeats(docs: DataFrame, span: int = 3, min_words: int = 32) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and the column ``removed_words``.
 
     ``docs`` holds ``doc_id`` and ``text``; its other columns pass through. Every row
