@@ -131,6 +131,15 @@ def test_repeated_passages_stay_once(spark):
             assert (left, removed) == (text, 0)
 
 
+def test_texts_that_share_an_id_and_repeats_within_a_text(spark):
+    # Made-up texts: two without an id, two under one id, and one that says everything twice.
+    rows = [(None, f"{PASSAGE} a"), (None, f"{PASSAGE} b"), (3, f"Own. {PASSAGE}"), (3, f"Other. {PASSAGE}"), (4, f"{PASSAGE.replace('w', 'v')} " * 2)]
+    removed = sorted((r.doc_id or 0, r.removed_words > 50) for r in without_repeats(documents(spark, rows)).collect())
+    assert removed == [(0, False), (0, True), (3, True), (3, True), (4, True)]
+    last = without_repeats(documents(spark, rows)).where("doc_id = 4").first()
+    assert last.text.count("v30") == 1
+
+
 def test_a_long_sentence_without_stops_is_a_passage(spark):
     long = " ".join(f"w{i}" for i in range(70))
     got = without_repeats(documents(spark, [(1, f"First.\n{long}"), (2, f"Second.\n{long}")])).orderBy("doc_id").collect()

@@ -70,9 +70,13 @@ def _hash_spans(span: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             run = hashes[at]
             for step in range(1, span):
                 run = mix(run + hashes[at + step])
+            # A run that the text itself has before; equal ones keep their order in this sort.
+            order, again = np.lexsort((run, text)), np.zeros(len(text), dtype=bool)
+            again[order[1:]] = (np.diff(text[order]) == 0) & (np.diff(run[order]) == 0)
             ids, keys = (rows.column(c).take(pa.array(text)) for c in ("doc_id", "text_hash"))
             yield pa.RecordBatch.from_arrays(
-                [ids, keys, pa.array(number, pa.int32()), pa.array(run.view(np.int64))], ["doc_id", "text_hash", "sentence", "run"]
+                [ids, keys, pa.array(number, pa.int32()), pa.array(again), pa.array(run.view(np.int64))],
+                ["doc_id", "text_hash", "sentence", "again", "run"],
             )
 
     return spans
@@ -87,14 +91,25 @@ def repeated_runs(docs: DataFrame, span: int = 3) -> DataFrame:
     shared_dir(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    runs = texts.mapInArrow(_hash_spans(span), f"doc_id {id_type}, text_hash long, sentence int, run long")
-    # Bare hashes are counted first, so that the places of the many runs that occur once are never compared.
+    runs_of = lambda some: some.mapInArrow(_hash_spans(span), f"doc_id {id_type}, text_hash long, sentence int, again boolean, run long")
+    runs, columns = runs_of(texts), ["doc_id", "text_hash", "sentence"]
+    # The first document of each repeated run; null comes before all ids. Places are never compared, as most runs occur once.
     # A finished table, so that Spark can split the join where one run fills much of the corpus.
-    common = runs.groupBy("run").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("run").checkpoint(eager=True)
-    places = runs.join(common, "run").select("run", F.struct("doc_id", "text_hash", "sentence").alias("place")).checkpoint(eager=True)
-    # A document stored twice has its runs in the same places, so it doesn't repeat itself.
-    origins = places.groupBy("run").agg(F.min("place").alias("origin")).checkpoint(eager=True)
-    later = places.join(origins, "run").where("place != origin").select("place.*")
+    firsts = (
+        runs.groupBy("run")
+        .agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("least"), F.bool_or(F.isnull("doc_id")).alias("unnamed"))
+        .where("times > 1")
+        .select("run", F.when(~F.col("unnamed"), F.col("least")).alias("first_id"))
+        .checkpoint(eager=True)
+    )
+    in_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
+    later = runs.join(firsts, "run").where(F.col("again") | ~in_first).select(*columns)
+    # Different texts under one id come in the order of their hashes. One stored twice doesn't repeat itself.
+    shared = texts.groupBy("doc_id").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b")).where("a != b").select("doc_id").checkpoint(eager=True)
+    if not shared.isEmpty():
+        tied = runs_of(texts.join(shared, texts["doc_id"].eqNullSafe(shared["doc_id"]), "left_semi")).join(firsts, "run").where(in_first)
+        least = tied.groupBy("run").agg(F.min("text_hash").alias("least_hash"))
+        later = later.unionByName(tied.join(least, "run").where("text_hash != least_hash").select(*columns))
     return later.groupBy("doc_id", "text_hash").agg(F.collect_set("sentence").alias("covered"))
 
 
