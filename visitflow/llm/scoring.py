@@ -11,6 +11,10 @@ texts into n-grams and sends every distinct one once, with its count, to the
 hash range that holds that part of the count table. The range adds up the
 counts and answers each block, which then sums per document. An n-gram that
 fills the corpus therefore costs one row entry per block, not one per document.
+
+Words and pairs are counted first. A longer n-gram can't occur more often than
+the two that it holds, one word shorter, so it is sent only if both of those
+occur ``min_count`` times. Most rare n-grams are never sent.
 """
 
 from __future__ import annotations
@@ -24,9 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitflow.llm.words import BLOCK_BYTES, mix, word_hashes
+from visitflow.llm.words import mix, word_hashes
 from visitflow.session import shared_dir
 
+# Text of one block. The larger it is, the fewer n-grams are sent by several blocks.
+BLOCK_BYTES = 16_000_000
+
 # One hash range of the count table receives about the n-grams of this much text.
 RANGE_BYTES = 16_000_000
 
@@ -44,9 +51,43 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray,
     return grams, place, offsets
 
 
-def _distinct(grams: list[np.ndarray], place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All n-grams that lie within a text, in order, and how often each occurs."""
-    return np.unique(np.concatenate([g[place >= n] for n, g in enumerate(grams)]), return_counts=True)
+def _passes(order: int) -> list[list[int]]:
+    """The n-grams counted together, by their number of words less one."""
+    return [list(range(min(order, 2))), *([n] for n in range(2, order))]
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on: sorted hashes and small counts compress well that way."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpack(packed: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    planes = [np.frombuffer(x.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1) for x in packed]
+    return [np.ascontiguousarray(x.T).view(kind).ravel() for x in planes]
+
+
+def _ends(place: np.ndarray, totals: list[np.ndarray], n: int) -> np.ndarray:
+    """The words that end an n-gram worth counting: it lies within a text, and both its shorter parts are frequent."""
+    inside = place >= n
+    if n > 1:
+        inside &= (totals[n - 1] > 0) & (np.roll(totals[n - 1], 1) > 0)
+    return np.flatnonzero(inside)
+
+
+def _totals(every: list[np.ndarray], place: np.ndarray, answers: pa.Table, passes: list[list[int]], min_count: int) -> list[np.ndarray]:
+    """Corpus counts of the n-grams that end with each word, for every n in ``passes``; 0 for rare ones of two words or more."""
+    answers = answers.sort_by([("step", "ascending"), ("range", "ascending")])
+    step, parts = answers.column("step").to_numpy(), _unpack(answers.column("totals"), np.uint64)
+    totals = []
+    for number, lengths in enumerate(passes):
+        reply = np.concatenate([np.zeros(0, np.uint64), *(parts[i] for i in np.flatnonzero(step == number))])
+        ends = [_ends(place, totals, n) for n in lengths]
+        grams = np.unique(np.concatenate([every[n][at] for n, at in zip(lengths, ends)]))
+        for n, at in zip(lengths, ends):
+            found = np.zeros(len(place), np.uint64)
+            found[at] = reply[np.searchsorted(grams, every[n][at])]
+            totals.append(np.where(found >= min_count, found, 0) if n else found)
+    return totals
 
 
 def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
@@ -54,18 +95,22 @@ def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
 
 
-def _count_requests(ranges: int, order: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    def requests(key: tuple, rows: pa.Table) -> pa.Table:
-        every, place, _ = _ngrams(rows.column("text").combine_chunks(), order)
-        grams, counts = _distinct(every, place)
+def _requests(step: int, order: int, min_count: int, ranges: int) -> Callable[[tuple, pa.Table, pa.Table | None], pa.Table]:
+    passes = _passes(order)
+
+    def requests(key: tuple, rows: pa.Table, answers: pa.Table | None) -> pa.Table:
+        """The distinct n-grams of one block that are to be counted in this step, by hash range."""
+        every, place, _ = _ngrams(rows.column("text").combine_chunks(), passes[step][-1] + 1)
+        totals = _totals(every, place, answers, passes[:step], min_count) if step else []
+        grams, counts = np.unique(np.concatenate([every[n][_ends(place, totals, n)] for n in passes[step]]), return_counts=True)
         cuts = np.searchsorted(_range_of(grams, ranges), np.arange(ranges + 1))
         filled = np.flatnonzero(np.diff(cuts))
         return pa.table(
             {
                 "block": pa.array(np.full(len(filled), key[0].as_py()), pa.int64()),
                 "range": pa.array(filled, pa.int64()),
-                "grams": pa.array([grams[cuts[i] : cuts[i + 1]].tobytes() for i in filled], pa.binary()),
-                "counts": pa.array([counts[cuts[i] : cuts[i + 1]].astype(np.int32).tobytes() for i in filled], pa.binary()),
+                "grams": pa.array([_pack(grams[cuts[i] : cuts[i + 1]]) for i in filled], pa.binary()),
+                "counts": pa.array([_pack(counts[cuts[i] : cuts[i + 1]].astype(np.uint32)) for i in filled], pa.binary()),
             }
         )
 
@@ -74,34 +119,26 @@ def _count_requests(ranges: int, order: int) -> Callable[[tuple, pa.Table], pa.T
 
 def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
     """Corpus-wide counts of one hash range, sent back to each block in the order in which it asked."""
-    asked = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("grams")]
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in rows.column("counts")])
+    asked = _unpack(rows.column("grams"), np.uint64)
+    counts = np.concatenate(_unpack(rows.column("counts"), np.uint32))
     _, place = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(place, weights=counts)[place].astype(np.int64)
+    totals = np.bincount(place, weights=counts)[place].astype(np.uint64)
     ends = np.cumsum([len(x) for x in asked])
-    parts = [totals[end - len(x) : end].tobytes() for x, end in zip(asked, ends)]
+    parts = [_pack(totals[end - len(x) : end]) for x, end in zip(asked, ends)]
     return pa.table({"block": rows.column("block"), "range": rows.column("range"), "totals": pa.array(parts, pa.binary())})
 
 
 def _score(order: int, backoff: float, min_count: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
     def score(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         every, place, offsets = _ngrams(rows.column("text").combine_chunks(), order)
-        grams, _ = _distinct(every, place)
-        parts = answers.sort_by("range").column("totals")
-        totals = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in parts] or [np.zeros(0, np.int64)])
-        log_count = np.log(totals.astype(np.float64))
-        logs = shorter = log_count[np.searchsorted(grams, every[0])]
+        totals = _totals(every, place, answers, _passes(order), min_count)
+        logs = np.log(totals[0].astype(np.float64))
         known = np.zeros(len(place), dtype=bool)
         for n in range(1, order):
-            inside = np.flatnonzero(place >= n)
-            at = np.searchsorted(grams, every[n][inside])
-            longer = np.zeros(len(place))
-            longer[inside] = log_count[at]
-            often = totals[at] >= min_count
-            logs = logs + np.where(place >= n, math.log(backoff), 0.0)
-            logs[inside[often]] = longer[inside[often]] - shorter[inside[often] - 1]
-            known[inside[often]] = True
-            shorter = longer
+            logs += np.where(place >= n, math.log(backoff), 0.0)
+            often = np.flatnonzero(totals[n])
+            logs[often] = np.log(totals[n][often] / totals[n - 1][often - 1])
+            known[often] = True
         sums = np.concatenate([[0.0], np.cumsum(logs)])
         alone = np.concatenate([[0], np.cumsum(~known)])
         return pa.table(
@@ -116,6 +153,21 @@ def _score(order: int, backoff: float, min_count: int) -> Callable[[tuple, pa.Ta
     return score
 
 
+def _corpus_counts(dealt: DataFrame, order: int, min_count: int, ranges: int) -> DataFrame:
+    """The answers to all blocks of ``dealt``: ``block, range, totals, step``, one step for each pass over the texts."""
+    asked = "block long, range long, grams binary, counts binary"
+    first = _requests(0, order, min_count, ranges)
+    requests = dealt.groupBy("block").applyInArrow(lambda key, rows: first(key, rows, None), asked)
+    answers = None
+    for step in range(len(_passes(order))):
+        if answers is not None:
+            both = dealt.groupBy("block").cogroup(answers.groupBy("block"))
+            requests = both.applyInArrow(_requests(step, order, min_count, ranges), asked)
+        reply = requests.groupBy("range").applyInArrow(_add_up, "block long, range long, totals binary").withColumn("step", F.lit(step))
+        answers = reply if answers is None else answers.unionByName(reply)
+    return answers
+
+
 def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, min_count: int = 2) -> DataFrame:
     """Score every row of ``docs`` (``doc_id, text``; other columns are ignored) against the whole table.
 
@@ -132,12 +184,7 @@ def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, min_co
     blocks, ranges = math.ceil(size / BLOCK_BYTES) or 1, math.ceil(size / RANGE_BYTES) or 1
     has_text = F.coalesce(F.length("text") > 0, F.lit(False))
     dealt = rows.where(has_text).withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    answers = (
-        dealt.groupBy("block")
-        .applyInArrow(_count_requests(ranges, order), "block long, range long, grams binary, counts binary")
-        .groupBy("range")
-        .applyInArrow(_add_up, "block long, range long, totals binary")
-    )
+    answers = _corpus_counts(dealt, order, min_count, ranges)
     schema = T.StructType(
         [
             T.StructField("doc_id", doc_type),
