@@ -23,6 +23,7 @@ import math
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,10 +83,14 @@ def _totals(every: list[np.ndarray], place: np.ndarray, answers: pa.Table, passe
     for number, lengths in enumerate(passes):
         reply = np.concatenate([np.zeros(0, np.uint64), *(parts[i] for i in np.flatnonzero(step == number))])
         ends = [_ends(place, totals, n) for n in lengths]
-        grams = np.unique(np.concatenate([every[n][at] for n, at in zip(lengths, ends)]))
-        for n, at in zip(lengths, ends):
+        # The reply follows the order of the distinct n-grams; hashing finds them much faster than a search.
+        codes, grams = pd.factorize(np.concatenate([every[n][at] for n, at in zip(lengths, ends)]))
+        in_order = np.empty_like(reply)
+        in_order[np.argsort(grams)] = reply
+        cuts = np.cumsum([len(at) for at in ends])[:-1]
+        for n, at, code in zip(lengths, ends, np.split(codes, cuts)):
             found = np.zeros(len(place), np.uint64)
-            found[at] = reply[np.searchsorted(grams, every[n][at])]
+            found[at] = in_order[code]
             totals.append(np.where(found >= min_count, found, 0) if n else found)
     return totals
 
@@ -121,8 +126,8 @@ def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
     """Corpus-wide counts of one hash range, sent back to each block in the order in which it asked."""
     asked = _unpack(rows.column("grams"), np.uint64)
     counts = np.concatenate(_unpack(rows.column("counts"), np.uint32))
-    _, place = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(place, weights=counts)[place].astype(np.uint64)
+    codes, _ = pd.factorize(np.concatenate(asked))
+    totals = np.bincount(codes, weights=counts)[codes].astype(np.uint64)
     ends = np.cumsum([len(x) for x in asked])
     parts = [_pack(totals[end - len(x) : end]) for x, end in zip(asked, ends)]
     return pa.table({"block": rows.column("block"), "range": rows.column("range"), "totals": pa.array(parts, pa.binary())})
