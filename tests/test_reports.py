@@ -15,6 +15,7 @@ from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
 from visitflow.operators import reports, visitors
+from visitflow.operators.sketches import approx_top_urls
 from visitflow.plans import traffic
 from visitflow.sources.broker import visit_messages
 from visitflow.sources.tables import read_table
@@ -161,6 +162,22 @@ def test_estimates_within_bounds(spark, sf, facts_pd):
             assert below <= (q + 0.01) * len(d) and at_most >= (q - 0.01) * len(d)
 
 
+def test_heavy_urls_among_more_urls_than_are_tracked(spark):
+    """Made-up views: one url has 10 %, one 6 %, one 2 %, and 41,000 urls have one view each."""
+    url = F.expr("CASE WHEN id % 50 < 5 THEN 'a' WHEN id % 50 < 8 THEN 'b' WHEN id % 50 < 9 THEN 'c' ELSE concat('u', id) END")
+    facts = spark.range(0, 50_000, 1, 7).select(
+        F.col("id").cast("string").alias("visitId"),
+        F.lit(1).alias("idSite"),
+        F.lit("2026-03-02").alias("serverDate"),
+        F.array(url).alias("urls"),
+        F.array(F.lit("action")).alias("actionTypes"),
+    )
+    got = {r.url: r.views for r in approx_top_urls(facts, support=0.05, tracked=1000).collect()}
+    assert set(got) == {"a", "b"}
+    assert abs(got["a"] - 5000) <= 150 and abs(got["b"] - 3000) <= 150
+    assert approx_top_urls(facts.limit(0)).count() == 0
+
+
 def test_sample_is_reproducible_and_sized(spark, sf, facts_pd):
     first = {r.visitId for r in traffic.sample_visits(spark, sf).collect()}
     second = {r.visitId for r in traffic.sample_visits(spark, sf).collect()}

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.tasks import ship_with_tasks
-
 from visitflow.operators.pages import page_views
 
 
@@ -33,40 +30,17 @@ def approx_duration_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition: at most ``counters`` urls.
+def approx_top_urls(facts: DataFrame, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Page URLs with at least ``support`` of all V views, from one pass with bounded memory.
 
-    Each Arrow batch is counted with pandas, merged into the running summary,
-    and the summary is cut back to ``counters`` entries by subtracting the
-    (counters+1)-th count, so every estimate errs low by at most n/counters.
+    Each task keeps a frequent-items sketch of about ``tracked`` urls, and only the
+    sketches are merged. An estimate is off by at most 3V/``tracked``, so keeping
+    those of at least ``0.75 * support * V`` returns every url at ``support`` and
+    none below half of it.
     """
-    summary = pd.Series(dtype="int64")
-    total = 0
-    for batch in batches:
-        total += len(batch)
-        summary = summary.add(batch["url"].value_counts(), fill_value=0)
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    out = pd.DataFrame({"url": summary.index.astype(str), "count": summary.values.astype("int64")})
-    yield pd.concat([out, pd.DataFrame({"url": [None], "count": [total]})], ignore_index=True)
-
-
-def approx_top_urls(facts: DataFrame, support: float = 0.01, counters: int = 4000) -> DataFrame:
-    """Heavy-hitter page URLs in one pass with bounded memory per task.
-
-    Each partition keeps a Misra-Gries summary of ``counters`` entries; the
-    summaries (a few thousand rows per task) are merged by a grouped sum. An
-    estimate errs low by at most V/counters, so keeping estimates of at least
-    ``0.75 * support * V`` returns every url at ``support`` and none below
-    half of it, with counts within 0.025% of V.
-    """
-    views = page_views(facts).select("url")
-    summaries = views.mapInPandas(lambda it: _misra_gries(it, counters), "url string, count long")
-    merged = summaries.groupBy("url").agg(F.sum("count").alias("views")).persist()
-    total = merged.where(F.col("url").isNull()).first()
-    floor = 0.75 * support * (total["views"] if total and total["views"] else 0)
-    return merged.where(F.col("url").isNotNull() & (F.col("views") >= F.lit(floor))).select("url", "views")
+    most = F.call_function("approx_top_k", F.col("url"), F.lit(math.ceil(2 / support)), F.lit(tracked))
+    found = page_views(facts).agg(F.count("url").alias("total"), most.alias("top")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= 0.75 * support * F.col("total")).select(F.col("item").alias("url"), F.col("count").alias("views"))
 
 
 def sample_visits(facts: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
@@ -78,6 +52,3 @@ def sample_visits(facts: DataFrame, fraction: float = 0.01, seed: int = 17) -> D
     scale = 1 << 30
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("visitId")), F.lit(scale))
     return facts.where(bucket < F.lit(int(fraction * scale))).select("visitId", "idSite", "serverDate", "duration", "nbUrl")
-
-
-ship_with_tasks(__name__)
