@@ -8,12 +8,13 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from visitflow.llm import queries
-from visitflow.llm.decontaminate import contamination
+from visitflow.llm.decontaminate import SHARDS_PER_GROUP, contamination, positional_index
 from visitflow.llm.scoring import backoff_scores
 from visitflow.llm.simhash import fingerprint, near_duplicates
 from visitflow.llm.spans import without_repeats
@@ -94,6 +95,20 @@ def test_near_passages_are_told_from_exact_ones(spark):
     assert sorted((r.doc_id, r["items"], r.near_items) for r in found.collect()) == [(1, ["7"], []), (2, [], ["7"]), (3, ["7"], []), (4, [], [])]
 
 
+def test_stored_index_has_small_row_groups(spark, tmp_path):
+    docs = documents(spark, corpus(3, 10)).coalesce(1)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        index = positional_index(docs, str(tmp_path / "index"))
+    finally:
+        spark.conf.set(setting, before)
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "index").glob("*.parquet")]
+    assert sum(f.num_rows for f in files) == index.count() == docs.count()
+    assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= SHARDS_PER_GROUP
+
+
 def test_contamination_of_the_test_tables(spark, sf):
     found = {r.doc_id: r for r in queries.benchmark_contamination(spark, sf).collect()}
     items = [tuple(r) for r in spark.read.parquet(f"{sf}/benchmark.parquet").select("item_id", "text").collect()]

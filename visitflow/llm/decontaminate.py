@@ -28,6 +28,9 @@ DOC_GAP = 1_000
 # Words of benchmark text searched for at once; a larger benchmark takes several passes.
 WORDS_PER_PASS = 500_000
 
+# Shards in a row group of the stored index. A task holds a whole row group, and a shard takes some megabytes.
+SHARDS_PER_GROUP = 4
+
 _HITS = "shard long, slot int, item string, first int, last int, off_by int"
 
 
@@ -82,7 +85,8 @@ def positional_index(docs: DataFrame, path: str) -> DataFrame:
             T.StructField("places", T.ArrayType(T.IntegerType())),
         ]
     )
-    docs.select("doc_id", "text").mapInArrow(_postings, schema).write.parquet(path)
+    shards = docs.select("doc_id", "text").mapInArrow(_postings, schema)
+    shards.write.option("parquet.block.row.count.limit", SHARDS_PER_GROUP).parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 
