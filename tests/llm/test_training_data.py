@@ -6,6 +6,7 @@ import hashlib
 import json
 import math
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -21,7 +22,7 @@ from visitflow.llm.chat import canonical_turns, conversation_digests, format_tur
 from visitflow.llm.packing import best_fit, pack_items, pack_pieces, token_pieces, training_sequences
 from visitflow.llm.shards import hilbert_position, hilbert_shards
 from visitflow.llm.tokens import load_tokenizer
-from visitflow.llm.toxicity import fit_chain
+from visitflow.llm.toxicity import FEATURES, fit_chain, fit_linear
 from visitflow.llm.url_rules import judge_urls
 from visitflow.llm.vectors import similar_vectors
 
@@ -278,3 +279,15 @@ def test_document_shards_describe_whole_texts(spark, sf):
     texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{sf}/documents.parquet").collect()}
     for r in queries.document_shards(spark, sf).collect():
         assert (r["size"], r.text_crc32) == (len(texts[r.doc_id]) + 1, zlib.crc32(texts[r.doc_id]))
+
+
+def test_a_classifier_needs_little_memory_beside_its_examples():
+    random = np.random.default_rng(1)
+    text = np.repeat(np.arange(8_000, dtype=np.int32), 1_000)
+    feature = random.integers(0, FEATURES, len(text), dtype=np.int32)
+    tracemalloc.start()
+    try:
+        fit_linear(text, feature, np.zeros((8_000, 0)), random.integers(0, 2, 8_000).astype(float), steps=2)
+        assert tracemalloc.get_traced_memory()[1] < 6 * len(text)
+    finally:
+        tracemalloc.stop()

@@ -34,6 +34,9 @@ LEAST_ASSOCIATION = 0.2
 # Sums run over so many pairs at a time, which bounds their memory.
 PAIRS_AT_ONCE = 1 << 20
 
+# Words and parts take about 40 times the bytes of their texts while they are found.
+BLOCK_BYTES = 1_000_000
+
 
 def _each_once(values: np.ndarray) -> np.ndarray:
     """The distinct values in order; sorting is much faster here than the hash table of ``np.unique``."""
@@ -77,7 +80,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def _association(text: np.ndarray, feature: np.ndarray, label: np.ndarray) -> np.ndarray:
     """How far each feature's share of positive texts is from what chance gives, in standard deviations, over 10."""
     share = label.mean()
-    texts = np.bincount(feature, minlength=FEATURES)
+    texts = _sums(feature, FEATURES, np.ones(len(label)), text)
     positive = _sums(feature, FEATURES, label, text)
     return np.abs(positive - share * texts) / np.sqrt(share * (1 - share) * texts + 1) / 10
 
@@ -93,7 +96,7 @@ def fit_linear(text: np.ndarray, feature: np.ndarray, earlier: np.ndarray, label
         weights[-1] = 30.0 if len(label) and label.all() else -30.0
         return weights
     scale = np.concatenate([_association(text, feature, label), np.ones(earlier.shape[1] + 1)])
-    telling = scale[feature] > LEAST_ASSOCIATION
+    telling = (scale > LEAST_ASSOCIATION)[feature]
     text, feature = text[telling], feature[telling]
 
     def slope(error: np.ndarray) -> np.ndarray:
@@ -151,7 +154,7 @@ class ClassifierChain:
         docs = docs.drop(*names)
 
         def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in blocks(batches, "text"):
+            for rows in blocks(batches, "text", BLOCK_BYTES):
                 text, feature = text_features(rows.column("text"))
                 given = np.zeros((rows.num_rows, 0))
                 for weights in models.values():
@@ -166,7 +169,7 @@ def _examples(docs: DataFrame) -> DataFrame:
     """Replace ``text`` by ``features``: the hashed words and parts of words that it has."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in blocks(batches, "text"):
+        for rows in blocks(batches, "text", BLOCK_BYTES):
             text, feature = text_features(rows.column("text"))
             ends = np.append(0, np.cumsum(np.bincount(text, minlength=rows.num_rows)))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(feature, pa.int32()))
