@@ -6,8 +6,10 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import xxhash
@@ -18,6 +20,7 @@ from visitflow.llm.decontaminate import SHARDS_PER_GROUP, contamination, positio
 from visitflow.llm.scoring import backoff_scores
 from visitflow.llm.simhash import fingerprint, near_duplicates
 from visitflow.llm.spans import without_repeats
+from visitflow.llm.words import word_hashes
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -65,6 +68,17 @@ def test_scores_equal_a_plain_count(spark, order):
     assert sorted(got, key=str) == sorted([(i, *score(t)) for i, t in rows], key=str)
 
 
+def test_hashing_words_takes_little_more_than_the_hashes():
+    texts = pa.array([text for _, text in corpus(9, 40) if text] * 2_000)
+    word_hashes(texts[:10])
+    tracemalloc.start()
+    hashes, first = word_hashes(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert texts.nbytes > 5_000_000 and len(hashes) == first[-1]
+    assert peak < 3 * hashes.nbytes + 50_000_000
+
+
 def windows_hit(text_words, items, window=10):
     hit, found = set(), set()
     for item, text in items:

@@ -38,14 +38,17 @@ BLOCK_BYTES = 16_000_000
 # One hash range of the count table receives about the n-grams of this much text.
 RANGE_BYTES = 16_000_000
 
+# The n-grams of a block are looked up in this many rounds, as a power of two.
+LEAD_BITS = 3
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+
+def _ngrams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Hashes of the n-grams that end with each word, for every n up to ``order``; each word's place in its text; word offsets.
 
     An n-gram that would begin before its text has no meaning; the place tells.
     """
     words, offsets = word_hashes(texts)
-    place = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
+    place = np.arange(len(words), dtype=np.int32) - np.repeat(offsets[:-1].astype(np.int32), np.diff(offsets))
     grams = [words]
     for _ in range(1, order):
         grams.append(mix(mix(np.roll(grams[-1], 1)) + words))
@@ -68,11 +71,11 @@ def _unpack(packed: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
 
 
 def _ends(place: np.ndarray, totals: list[np.ndarray], n: int) -> np.ndarray:
-    """The words that end an n-gram worth counting: it lies within a text, and both its shorter parts are frequent."""
+    """Whether each word ends an n-gram worth counting: it lies within a text, and both its shorter parts are frequent."""
     inside = place >= n
     if n > 1:
         inside &= (totals[n - 1] > 0) & (np.roll(totals[n - 1], 1) > 0)
-    return np.flatnonzero(inside)
+    return inside
 
 
 def _totals(every: list[np.ndarray], place: np.ndarray, answers: pa.Table, passes: list[list[int]], min_count: int) -> list[np.ndarray]:
@@ -83,15 +86,20 @@ def _totals(every: list[np.ndarray], place: np.ndarray, answers: pa.Table, passe
     for number, lengths in enumerate(passes):
         reply = np.concatenate([np.zeros(0, np.uint64), *(parts[i] for i in np.flatnonzero(step == number))])
         ends = [_ends(place, totals, n) for n in lengths]
+        found = [np.zeros(len(place), np.uint64) for _ in lengths]
         # The reply follows the order of the distinct n-grams; hashing finds them much faster than a search.
-        codes, grams = pd.factorize(np.concatenate([every[n][at] for n, at in zip(lengths, ends)]))
-        in_order = np.empty_like(reply)
-        in_order[np.argsort(grams)] = reply
-        cuts = np.cumsum([len(at) for at in ends])[:-1]
-        for n, at, code in zip(lengths, ends, np.split(codes, cuts)):
-            found = np.zeros(len(place), np.uint64)
-            found[at] = in_order[code]
-            totals.append(np.where(found >= min_count, found, 0) if n else found)
+        # A few leading bits at a time keep the hash tables small.
+        leads = [(every[n] >> np.uint64(64 - LEAD_BITS)).astype(np.uint8) for n in lengths]
+        first = 0
+        for lead in range(1 << LEAD_BITS):
+            chosen = [np.flatnonzero(inside & (of_word == lead)) for inside, of_word in zip(ends, leads)]
+            codes, grams = pd.factorize(np.concatenate([every[n][at] for n, at in zip(lengths, chosen)]))
+            in_order = np.empty(len(grams), np.uint64)
+            in_order[np.argsort(grams)] = reply[first : first + len(grams)]
+            first += len(grams)
+            for total, at, code in zip(found, chosen, np.split(codes, np.cumsum([len(at) for at in chosen])[:-1])):
+                total[at] = in_order[code]
+        totals += [np.where(total >= min_count, total, 0) if n else total for n, total in zip(lengths, found)]
     return totals
 
 
@@ -105,7 +113,7 @@ def _requests(step: int, order: int, min_count: int, ranges: int) -> Callable[[t
 
     def requests(key: tuple, rows: pa.Table, answers: pa.Table | None) -> pa.Table:
         """The distinct n-grams of one block that are to be counted in this step, by hash range."""
-        every, place, _ = _ngrams(rows.column("text").combine_chunks(), passes[step][-1] + 1)
+        every, place, _ = _ngrams(rows.column("text"), passes[step][-1] + 1)
         totals = _totals(every, place, answers, passes[:step], min_count) if step else []
         grams, counts = np.unique(np.concatenate([every[n][_ends(place, totals, n)] for n in passes[step]]), return_counts=True)
         cuts = np.searchsorted(_range_of(grams, ranges), np.arange(ranges + 1))
@@ -135,7 +143,7 @@ def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
 
 def _score(order: int, backoff: float, min_count: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
     def score(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        every, place, offsets = _ngrams(rows.column("text").combine_chunks(), order)
+        every, place, offsets = _ngrams(rows.column("text"), order)
         totals = _totals(every, place, answers, _passes(order), min_count)
         logs = np.log(totals[0].astype(np.float64))
         known = np.zeros(len(place), dtype=bool)

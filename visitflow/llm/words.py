@@ -15,6 +15,9 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 4_000_000
 
+# Texts whose words are hashed at once.
+SLICE_BYTES = 1_000_000
+
 # a-z, A-Z (lower-cased below), 0-9 and all non-ASCII characters form words.
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -105,10 +108,17 @@ def find_words(texts: pa.Array) -> Words:
     return Words(data, begins, hashes, starts, ends, np.searchsorted(starts, begins))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the number of each text's first word (one more entry: the total)."""
-    found = find_words(texts)
-    return found.hashes, found.first
+def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the number of each text's first word (one more entry: the total).
+
+    Hashing takes many times the memory of its texts, so they are hashed a slice at a time.
+    """
+    hashes, counts = [np.zeros(0, dtype=np.uint64)], [np.zeros(1, dtype=np.int64)]
+    for rows in blocks(pa.table({"text": texts}).to_batches(), "text", SLICE_BYTES):
+        found = find_words(rows.column("text"))
+        hashes.append(found.hashes)
+        counts.append(np.diff(found.first))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
 
 
 def word_parts(words: Words, chosen: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
