@@ -13,7 +13,7 @@ from visitflow.operators import exports as export_rules
 from visitflow.operators import index as index_rules
 from visitflow.operators.audit import group_start_positions
 from visitflow.operators.mapping import parse_mapping
-from visitflow.operators.visits import visit_records
+from visitflow.operators.visits import parse_raw, visit_records
 from visitflow.plans import exports, index
 from visitflow.sinks.versions import read_version, write_version
 from visitflow.sinks.writers import read_batches
@@ -43,6 +43,24 @@ def test_documents_stay_the_same_when_messages_are_read_again(spark, scratch):
     assert {r.reason for r in read_batches(spark, f"{scratch}/bad").collect()} == {"null", "malformed"}
 
 
+def test_messages_with_a_document_are_not_parsed_again(spark, scratch, monkeypatch):
+    landing, parsed = land(spark, f"{scratch}/landing", drops_of_visits()), []
+
+    def counted(messages):
+        parsed.append(messages.count())
+        return parse_raw(messages)
+
+    monkeypatch.setattr("visitflow.streaming.ingest.parse_raw", counted)
+    sums = []
+    for run in ("one", "two"):
+        targets = StreamTargets(f"{scratch}/index", f"{scratch}/{run}", f"{scratch}/bad")
+        start_document_index(stream(spark, landing), targets, parse_mapping(MAPPING), options=DRAIN).awaitTermination()
+        sums.append(sum(parsed) - sum(sums))
+    rejected = read_batches(spark, f"{scratch}/bad").count()
+    assert spark.read.parquet(f"{scratch}/index").count() == 4
+    assert sums[1] == rejected / 2 < sums[0]
+
+
 def test_archive_holds_each_message_once(spark, scratch):
     landing = land(spark, f"{scratch}/landing", drops_of_visits())
     for run in ("one", "two"):

@@ -20,7 +20,7 @@ from visitflow.operators.mapping import IndexMapping, conform_to_mapping
 from visitflow.operators.visits import STATUS, parse_raw, visits_of_parsed
 from visitflow.schemas import ARCHIVED_MESSAGE, VISIT_COLUMNS, VISIT_TOPICS
 from visitflow.session import use_utc
-from visitflow.sinks.writers import append_missing, write_batch, writer_id
+from visitflow.sinks.writers import append_missing, missing_rows, write_batch, writer_id
 from visitflow.sources.broker import POSITION, utf8
 from visitflow.streaming.common import RunOptions, StreamTargets, count_messages, run_batches
 
@@ -87,10 +87,13 @@ def start_document_index(
 
     ``docId`` is the message's position, the same in every run. A missing target is created by
     the first batch, with the field types of ``mapping``. Messages that are not visits are quarantined.
+    Where files are the target, messages that have their document there already aren't parsed again.
     """
     writer = writer_id(targets.checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if fmt in FILE_FORMATS:
+            batch = missing_rows(batch, targets.output, POSITION, ("offset",), fmt, target_options)
         parsed = parse_raw(batch).persist()
         try:
             visits = conform_to_mapping(visits_of_parsed(parsed, keep=POSITION), mapping)
