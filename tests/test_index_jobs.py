@@ -7,7 +7,7 @@ import datetime as dt
 import brute_force as bf
 from conftest import assert_same_rows
 from pyspark.sql import functions as F
-from test_streams import DRAIN, T0, drops_of_visits, land
+from test_streams import DRAIN, T0, drops_of_visits, land, visit_xml
 
 from visitflow.operators import exports as export_rules
 from visitflow.operators import index as index_rules
@@ -61,6 +61,28 @@ def test_messages_with_a_document_are_not_parsed_again(spark, scratch, monkeypat
     assert sums[1] == rejected / 2 < sums[0]
 
 
+def test_each_message_is_parsed_once_in_a_run(spark, scratch, monkeypatch):
+    # A made-up message without an offset can't be found again, so each run adds its document.
+    drops = [*drops_of_visits(), [("v9", visit_xml("v9"), "visit-log", 0, None, T0)]]
+    landing, read = land(spark, f"{scratch}/landing", drops), spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for rows in batches:
+            read.add(rows.num_rows)
+            yield rows
+
+    monkeypatch.setattr("visitflow.streaming.ingest.parse_raw", lambda messages: parse_raw(messages.mapInArrow(seen, messages.schema)))
+    sums = []
+    for run in ("one", "two"):
+        targets = StreamTargets(f"{scratch}/index", f"{scratch}/{run}", f"{scratch}/bad")
+        start_document_index(stream(spark, landing), targets, parse_mapping(MAPPING), options=DRAIN).awaitTermination()
+        sums.append(read.value - sum(sums))
+    # The second run finds the others in the index, but for the two that are no visits.
+    assert sums == [8, 3]
+    assert sorted(r.offset for r in read_batches(spark, f"{scratch}/bad").collect()) == [7, 7, 8, 8]
+    assert_same_rows(spark.read.parquet(f"{scratch}/index").select("offset"), [(1,), (2,), (5,), (9,), (None,), (None,)])
+
+
 def test_archive_holds_each_message_once(spark, scratch):
     landing = land(spark, f"{scratch}/landing", drops_of_visits())
     for run in ("one", "two"):

@@ -63,14 +63,15 @@ def ingest_batch(
         parsed.unpersist()
 
 
-def write_documents(documents: DataFrame, target: str, fmt: str, options: dict[str, str]) -> None:
+def write_documents(documents: DataFrame, target: str, fmt: str, options: dict[str, str], looked_up: bool = False) -> None:
     """Write documents under their ids; writing them again changes nothing.
 
     A search index replaces documents by id: its connector's ``options`` name ``docId`` as the id.
     Files can't, so there only documents that the target lacks are added, and their positions are kept.
+    ``looked_up`` says that files lack all of these documents.
     """
     if fmt in FILE_FORMATS:
-        append_missing(documents, target, key=POSITION, within=("offset",), fmt=fmt, options=options)
+        append_missing(documents, target, key=POSITION, within=("offset",), fmt=fmt, options=options, looked_up=looked_up)
     else:
         documents.drop(*POSITION).write.format(fmt).options(**options).mode("append").save(target)
 
@@ -98,9 +99,10 @@ def start_document_index(
         try:
             visits = conform_to_mapping(visits_of_parsed(parsed, keep=POSITION), mapping)
             documents = visits.select(*POSITION, F.concat_ws("/", *POSITION).alias("docId"), *VISIT_COLUMNS)
-            write_documents(documents, targets.output, fmt, target_options or {})
+            # The documents come last: Spark drops persisted rows that depend on a folder once it is written to.
             if targets.quarantine:
                 write_batch(rejected_messages(parsed), targets.quarantine, batch_id, writer)
+            write_documents(documents, targets.output, fmt, target_options or {}, looked_up=True)
         finally:
             parsed.unpersist()
 
