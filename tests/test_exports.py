@@ -6,6 +6,7 @@ import brute_force as bf
 from conftest import assert_same_rows
 
 from visitflow.operators.exports import export_inventory, export_messages, frame_export
+from visitflow.sources.export_folder import frame_lines
 from visitflow.sources.tables import read_table
 
 HEADER = '<?xml version="1.0" encoding="utf-8" ?>\n<result>\n'
@@ -86,6 +87,22 @@ def test_folder_framing_across_small_splits(spark, scratch):
         assert [got.get(path, {})[k] for k in sorted(got.get(path, {}))] == want, name
 
 
+def test_folder_framing_reads_lines_for_splits_and_records_only(spark):
+    # Made-up lines of files in splits at 0 and 100: "/late" has a row before its first record, "/fine" after it.
+    start = "\t<row>"
+    rows = [
+        ("/late", 0, 0, "\ttext"), ("/late", 100, 1, "\t\t<row/>"), ("/late", 100, 2, start),
+        ("/fine", 0, 3, "\ttext"), ("/fine", 0, 4, start), ("/fine", 100, 5, "\t\t<row/>"), ("/fine", 100, 6, start), ("/fine", 100, 7, start),
+        ("/none", 0, 8, ""), ("/none", 100, 9, "\t<row"), ("/bare", 0, 10, "\ttext"),
+    ]
+    lines = spark.createDataFrame(rows, "path string, block long, idx long, line string")
+    records, rejected = frame_lines(lines)
+    assert_same_rows(records, [("/fine", 1, "<row>\n\t<row/>"), ("/fine", 2, "<row>"), ("/fine", 3, "<row>")])
+    assert_same_rows(rejected.select("path"), [("/late",), ("/none",)])
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (records, rejected)]
+    assert [plan.count("LogicalRDD") for plan in plans] == [2, 1]
+
+
 def test_inventory_counts_every_record(spark, sf):
     want = []
     for f in read_table(spark, sf, "export_files").collect():

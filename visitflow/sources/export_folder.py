stream_export_files: number the lines of export files once a batch

Symptom: Every batch shuffled the lines of its files three times and counted record starts up to six times, mostly to find files that are rejected.
Evidence: Records were joined with the rejected files, which came from the same numbered lines, and the quarantine numbered them once more.
Fix: A small table with a row per split of a file now says how many records start before the split and whether the file is rejected. Lines are numbered once, and only records of accepted files are put together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 926 -> 739 s, shuffle 2.55 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 7.37 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 202 -> 201 MB; at 6 GB of input CPU 3502 -> 2839 s, shuffle 16.06 -> 7.53 GB, spill 9.89 -> 7.01 GB, read 59.96 -> 44.19 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 823 -> 824 s, shuffle 2.55 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 7.36 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 202 -> 201 MB.

@@ -6,10 +6,11 @@ numbered without ordering a whole file in one place:
 
 1. each line gets its split start and its rank within the split
    (``monotonically_increasing_id`` grows along a task's rows);
-2. a running count of record-start lines inside each split, plus the number
-   of record starts in all earlier splits of the file (a prefix sum over the
-   small per-split table), gives every line its record number;
-3. lines are grouped by (file, record) and joined in order.
+2. a small table with a row per split holds the number of record starts in
+   all earlier splits of the file (a prefix sum), and if the file is rejected;
+3. that number, plus a running count of record-start lines inside the split,
+   gives every line its record number;
+4. lines are grouped by (file, record) and joined in order.
 
 Line rules equal :mod:`visitflow.operators.exports`: CR before LF dropped,
 a leading byte-order mark ignored, wrapper lines dropped, a record starts at
@@ -58,34 +59,41 @@ def export_lines(lines: DataFrame, root: str) -> DataFrame:
     return out.where(~wrapper)
 
 
-def number_records(lines: DataFrame) -> DataFrame:
-    """Add ``record``: 0 for lines before a file's first record, then 1, 2, ..."""
+def file_splits(lines: DataFrame) -> DataFrame:
+    """One row per split of a file: ``path, block``, records that start in ``earlier`` splits, and if the file is ``rejected``.
+
+    A record start has ``<row`` in it, so a file is rejected if its first such line is not one.
+    """
+    start, row = F.col("line") == RECORD_START, F.col("line").contains("<row")
+    splits = lines.groupBy("path", "block").agg(
+        F.count_if(start).alias("_starts"),
+        F.min(F.when(start, F.col("idx"))).alias("_first_start"),
+        F.min(F.when(row, F.col("idx"))).alias("_first_row"),
+    )
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("earlier", F.coalesce(F.sum("_starts").over(before), F.lit(0)))
+    stray = (F.col("earlier") == 0) & ~F.col("_first_row").eqNullSafe(F.col("_first_start"))
+    return splits.select("path", "block", "earlier", F.bool_or(stray).over(Window.partitionBy("path")).alias("rejected"))
+
+
+def number_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add ``record`` to the lines of ``splits``: 0 for lines before a file's first record, then 1, 2, ..."""
     start = (F.col("line") == RECORD_START).cast("long")
     in_block = Window.partitionBy("path", "block").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    local = lines.withColumn("_start", start).withColumn("_local", F.sum("_start").over(in_block))
-    per_block = local.groupBy("path", "block").agg(F.sum("_start").alias("_n"))
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    bases = per_block.select("path", "block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
-    return local.join(bases, ["path", "block"]).withColumn("record", F.col("_base") + F.col("_local")).drop(
-        "_start", "_local", "_base"
-    )
+    local = lines.withColumn("_local", F.sum(start).over(in_block))
+    numbered = local.join(splits.select("path", "block", "earlier"), ["path", "block"])
+    return numbered.withColumn("record", F.col("earlier") + F.col("_local")).drop("earlier", "_local")
 
 
 def frame_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records (``path, record, value``) and rejected files (``path, reason``)."""
-    numbered = number_records(lines)
-    rejected = (
-        numbered.where((F.col("record") == 0) & F.col("line").contains("<row"))
-        .select("path")
-        .distinct()
-        .withColumn("reason", F.lit(REJECT_REASON))
-    )
-    body = numbered.where(F.col("record") > 0).select(
+    splits = file_splits(lines)
+    rejected = splits.where("rejected").select("path").distinct().withColumn("reason", F.lit(REJECT_REASON))
+    body = number_records(lines, splits.where("not rejected")).where(F.col("record") > 0).select(
         "path", "record", F.struct("block", "idx", F.substring("line", 2, 1 << 30).alias("text")).alias("_l")
     )
     records = body.groupBy("path", "record").agg(F.array_sort(F.collect_list("_l")).alias("_ls"))
-    records = records.select("path", "record", F.array_join(F.transform("_ls", lambda x: x["text"]), "\n").alias("value"))
-    return records.join(rejected.select("path"), "path", "left_anti"), rejected
+    return records.select("path", "record", F.array_join(F.transform("_ls", lambda x: x["text"]), "\n").alias("value")), rejected
 
 
 def read_export_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
